@@ -383,3 +383,11 @@ def full_load(spark: SparkSession, responses: DataFrame, lake: str, warehouse) -
     loaded = read_csv(spark, export, PRICE_TABLE_SCHEMA)
     warehouse.replace("prices", loaded)
     return warehouse.read("prices").select("symbol", *BAR_COLUMNS)
+
+
+def run_full_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole prices flow into a new lake folder and warehouse."""
+    from lakeferry.sinks.warehouse import LakeWarehouse
+
+    warehouse = LakeWarehouse(spark, run_dir(spark, "warehouse"))
+    return full_load(spark, _responses(spark, folder), run_dir(spark, "market-data"), warehouse)
