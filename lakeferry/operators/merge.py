@@ -47,15 +47,15 @@ def unique_winner_per_key(df: DataFrame, key: str, order: Sequence[tuple[str, st
     lo = F.min(F.struct(*neg, row))
     agg = df.groupBy(key).agg(hi.alias("__hi"), lo.alias("__lo"))
     tie = ~F.col("__hi.__row").eqNullSafe(F.col("__lo.__row"))
-    checked = F.when(tie, F.raise_error(F.concat(F.lit(f"distinct {what} rows tie for {key} "), F.col(key).cast("string"))))
-    out = agg.select(
-        F.col(key),
+    message = F.concat(F.lit(f"distinct {what} rows tie for {key} "), F.col(key).cast("string"))
+    # The key itself carries the check, so the optimizer can neither prune
+    # nor fold it away: every output row evaluates it.
+    checked_key = F.when(tie, F.raise_error(message)).otherwise(F.col(key)).cast(df.schema[key].dataType)
+    return agg.select(
+        checked_key.alias(key),
         *[F.col(f"__hi.__o{i}").alias(c) for i, (c, _) in enumerate(order)],
         *[F.col(f"__hi.__row.`{c}`").alias(c) for c in value_cols],
-        checked.alias("__check"),
     )
-    # Filtering on the check forces it to be evaluated for every key.
-    return out.where(F.col("__check").isNull()).drop("__check")
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

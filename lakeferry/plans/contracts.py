@@ -314,15 +314,6 @@ def run_preview(spark: SparkSession, folder: str) -> DataFrame:
     return preview(contracts, 20, ["CONTRACTNO"])
 
 
-def run_parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite a dataset that held other rows with contracts; read it back."""
-    contracts, customers = _tables(spark, folder, "contracts", "customers")
-    path = f"{run_dir(spark, 'lake')}/contracts"
-    write_parquet(customers, path)
-    write_parquet(contracts, path)
-    return read_parquet(spark, path)
-
-
 def run_legacy_timestamp_write(spark: SparkSession, folder: str) -> DataFrame:
     """Stage contracts with legacy-calendar INT96 timestamps and read them back."""
     (contracts,) = _tables(spark, folder, "contracts")

@@ -363,15 +363,6 @@ def run_json_scan(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, landing).select("meta", "timestamp", "indicators")
 
 
-def run_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Export flattened bars as CSV part files with headers and read them all back."""
-    path = f"{run_dir(spark, 'market-data')}/formatted_prices"
-    responses = _responses(spark, folder)
-    write_csv(responses.select("response_id", "symbol"), path)
-    write_csv(flatten_responses(responses).repartition(4), path)
-    return read_csv(spark, path, BAR_SCHEMA)
-
-
 def full_load(spark: SparkSession, responses: DataFrame, lake: str, warehouse) -> DataFrame:
     """Land, flatten the landed documents, export CSV per symbol, replace the prices table."""
     landing = f"{lake}/prices"
@@ -381,7 +372,7 @@ def full_load(spark: SparkSession, responses: DataFrame, lake: str, warehouse) -
     export = f"{lake}/formatted_prices"
     bars.write.mode("overwrite").option("header", True).partitionBy("symbol").csv(export)
     loaded = read_csv(spark, export, PRICE_TABLE_SCHEMA)
-    warehouse.replace("prices", loaded)
+    warehouse.replace("prices", loaded, typed=False)
     return warehouse.read("prices").select("symbol", *BAR_COLUMNS)
 
 

@@ -113,12 +113,6 @@ def run_replay_updates(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- strict upsert
 
 
-def latest_batch_updates(updates: DataFrame, batch_id: int) -> DataFrame:
-    """One clean batch: rows of ``batch_id`` with a key, the latest ``UPDATED_AT`` per key."""
-    batch = updates.where((F.col("BATCH_ID") == batch_id) & F.col("CONTRACTNO").isNotNull())
-    return latest_per_key(batch.select(*CONTRACT_COLUMNS, "UPDATED_AT"), ["CONTRACTNO"], [F.col("UPDATED_AT")]).select(*CONTRACT_COLUMNS)
-
-
 def upsert_strict(contracts: DataFrame, updates: DataFrame, target: str) -> None:
     """Validate ``updates`` (no null or repeated keys), then write the upsert to ``target``.
 
@@ -129,14 +123,6 @@ def upsert_strict(contracts: DataFrame, updates: DataFrame, target: str) -> None
     write_parquet(upsert(contracts.select(*CONTRACT_COLUMNS), updates.select(*CONTRACT_COLUMNS), ["CONTRACTNO"]), target)
 
 
-def run_upsert_strict(spark: SparkSession, folder: str, batch_id: int = 21) -> DataFrame:
-    contracts = read_source_table(spark, folder, "contracts")
-    updates = latest_batch_updates(read_source_table(spark, folder, "contract_updates"), batch_id)
-    target = f"{run_dir(spark, 'contracts_upsert')}/contracts"
-    upsert_strict(contracts, updates, target)
-    return read_parquet(spark, target)
-
-
 # ---------------------------------------------------------------- backfill
 
 

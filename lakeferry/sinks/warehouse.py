@@ -67,8 +67,9 @@ class LakeWarehouse:
         stored = self.create_if_missing(table, df.schema)
         _aligned(df, stored).write.mode("append").parquet(self.path(table))
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        stored = self.schema(table) or warehouse_schema(df.schema)
+    def replace(self, table: str, df: DataFrame, typed: bool = True) -> None:
+        """Make the table hold exactly ``df``; ``typed=False`` keeps Spark's own types."""
+        stored = self.schema(table) or (warehouse_schema(df.schema) if typed else df.schema)
         _aligned(df, stored).write.mode("overwrite").parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
@@ -93,8 +94,8 @@ class JdbcWarehouse:
         stored = self.create_if_missing(table, df.schema)
         append_table(_aligned(df, stored), self.conn, table)
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        replace_table(_aligned(df, warehouse_schema(df.schema)), self.conn, table)
+    def replace(self, table: str, df: DataFrame, typed: bool = True) -> None:
+        replace_table(_aligned(df, warehouse_schema(df.schema)) if typed else df, self.conn, table)
 
     def read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.conn, table)
