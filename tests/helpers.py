@@ -36,7 +36,8 @@ def _norm(v, places: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, places) if abs(v) < 1e12 else float(f"{v:.{places + 3}g}")
+        # Sums of doubles depend on their order; compare about 12 significant digits.
+        return float(f"{v:.{places + 6}g}")
     if isinstance(v, decimal.Decimal):
         return _norm(float(v), places)
     if isinstance(v, dt.datetime):
