@@ -16,26 +16,24 @@ from pyspark.sql import functions as F
 
 SALT = "__salt"
 BUCKETS = "__buckets"
+HOT_KEY = "__hot_key"
 
 # Left rows per task a hot key is split into; one salt bucket per this many rows.
 DEFAULT_HOT_ROWS = 1_000_000
-# Buckets for left rows with a null key; they never match, so any spread is safe.
-NULL_KEY_BUCKETS = 64
 
 
 def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame:
-    """Keys with at least ``hot_rows`` rows and the number of buckets each needs.
+    """Keys (the null key included) with at least ``hot_rows`` rows, and their bucket count.
 
     Counting is a partial (map-side) aggregation, so even a key holding a
     third of the rows costs one small shuffle.  The result has at most
-    ``count(df) / hot_rows`` rows.
+    ``count(df) / hot_rows`` rows, which bounds what is broadcast.
     """
     return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
+        df.groupBy(key)
         .agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") >= hot_rows)
-        .select(key, F.ceil(F.col("__n") / hot_rows).cast("int").alias(BUCKETS))
+        .select(F.col(key).alias(HOT_KEY), F.ceil(F.col("__n") / hot_rows).cast("int").alias(BUCKETS))
     )
 
 
@@ -54,9 +52,12 @@ def left_join(
     """Left outer equi-join on one key column, output ``on, left..., right...``.
 
     Null and unmatched keys keep their left row with null right columns;
-    repeated right keys multiply the left row.  With ``hot_rows`` set, keys
-    with that many left rows, and all null keys, are salted (see module doc);
-    the result is the same bag of rows either way.  Name clashes raise unless
+    repeated right keys multiply the left row.  With ``hot_rows`` set, each
+    key with that many left rows -- the null key too, since its rows all
+    hash alike -- is spread over ``ceil(rows / hot_rows)`` salt buckets by a
+    hash of the whole row (deterministic, so a retried task rebuilds the same
+    buckets), and the right rows of a hot key are copied into each bucket.
+    The result is the same bag of rows either way.  Name clashes raise unless
     ``allow_clashes``, since clashing columns cannot be selected or written.
     """
     clashes = clashing_columns(left, right, on)
@@ -67,14 +68,15 @@ def left_join(
 
     hot = F.broadcast(hot_keys(left, on, hot_rows))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
-    salted_left = left.join(hot, on, "left").withColumn(
-        SALT,
-        F.when(F.col(on).isNull(), F.pmod(row_hash, F.lit(NULL_KEY_BUCKETS)))
-        .when(F.col(BUCKETS).isNotNull(), F.pmod(row_hash, F.col(BUCKETS)))
-        .otherwise(F.lit(0)),
-    ).drop(BUCKETS)
-    salted_right = right.join(hot, on, "left").withColumn(
-        SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(BUCKETS), F.lit(1)) - 1))
-    ).drop(BUCKETS)
+    salted_left = (
+        left.join(hot, F.col(on).eqNullSafe(F.col(HOT_KEY)), "left")
+        .withColumn(SALT, F.when(F.col(BUCKETS).isNotNull(), F.pmod(row_hash, F.col(BUCKETS))).otherwise(F.lit(0)))
+        .drop(HOT_KEY, BUCKETS)
+    )
+    salted_right = (
+        right.join(hot, F.col(on) == F.col(HOT_KEY), "left")
+        .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(BUCKETS), F.lit(1)) - 1)))
+        .drop(HOT_KEY, BUCKETS)
+    )
     joined = salted_left.join(salted_right, [on, SALT], "left")
     return joined.drop(SALT)

@@ -17,10 +17,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Settings a job wants regardless of cluster size: adaptive execution re-plans
 # joins and coalesces small shuffle partitions at run time, and skew handling
 # splits oversized join partitions.
+# Shuffle partitions should be set per cluster (about input bytes / 256 MB);
+# adaptive execution then merges the small ones down to the advisory size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
