@@ -67,36 +67,39 @@ def _progress(spark: SparkSession, state: str) -> int:
 
 
 def replay_updates(spark: SparkSession, contracts: DataFrame, updates: DataFrame, state: str, stop_after: int | None = None) -> DataFrame | None:
-    """Apply change extracts batch by batch in ascending ``BATCH_ID``, resumable.
-
-    Each batch's winners (greatest ``UPDATED_AT``; exact copies once; distinct
-    ties fail) are written to ``<state>/changes/BATCH_ID=<b>`` and then the
-    progress marker records the batch, so a restart skips finished batches
-    and rewriting a half-written batch is harmless.  Only the changes are
-    written per batch, never the whole contracts table; the final table is
-    one merge where the latest applied batch wins, which equals applying the
-    batches one after another.  ``stop_after`` stops early (for restarts).
-    Returns the final table, or ``None`` when stopped early.
+    """Apply change extracts in ascending ``BATCH_ID``, each once, resumable.
+
+    Per batch, the winning change of each contract is the row with the
+    greatest ``UPDATED_AT`` (exact copies once; distinct rows tying fail).
+    Batches not yet recorded in ``<state>/progress`` are reduced together in
+    one aggregation keyed by (batch, contract) -- a batch's winners depend on
+    that batch alone -- and written as ``<state>/changes/BATCH_ID=<b>``
+    partitions, replacing any half-written attempt; only then is each batch
+    recorded as applied.  A restart therefore resumes after the last recorded
+    batch and never applies one twice.  Only changes are written, never the
+    whole contracts table: the final table is one merge in which the latest
+    applied batch wins, which equals applying the batches one after another.
+    ``stop_after`` applies batches up to that id and returns ``None``.
     """
     keyed, nulls = quarantine_null_keys(updates)
     done = _progress(spark, state)
-    batch_ids = [r[0] for r in keyed.select("BATCH_ID").union(nulls.select("BATCH_ID")).distinct().orderBy("BATCH_ID").collect()]
-    for b in batch_ids:
-        if b <= done:
-            continue
-        batch = keyed.where(F.col("BATCH_ID") == b)
-        write_parquet(nulls.where(F.col("BATCH_ID") == b), f"{state}/quarantine/BATCH_ID={b}")
-        winners = winning_updates(batch, [("UPDATED_AT", "ts")]).withColumn("BATCH_ID", F.lit(b))
-        write_parquet(winners, f"{state}/changes/BATCH_ID={b}")
-        spark.range(1).select(F.lit(b).alias("BATCH_ID")).write.mode("append").parquet(f"{state}/progress")
-        if stop_after is not None and b >= stop_after:
-            return None
+    pending = keyed.where(F.col("BATCH_ID") > done)
+    if stop_after is not None:
+        pending = pending.where(F.col("BATCH_ID") <= stop_after)
+    write_partitioned(nulls.where(F.col("BATCH_ID") > done), f"{state}/quarantine", ["BATCH_ID"])
+    winners = unique_winner_per_key(
+        pending.withColumn("__key", F.struct("BATCH_ID", "CONTRACTNO")), "__key", [("UPDATED_AT", "ts")], CONTRACT_COLUMNS
+    ).select(F.col("__key.BATCH_ID").alias("BATCH_ID"), *CONTRACT_COLUMNS)
+    write_partitioned(winners, f"{state}/changes", ["BATCH_ID"])
     try:
         changes = spark.read.parquet(f"{state}/changes")
     except AnalysisException:
-        return contracts.select(*CONTRACT_COLUMNS)
-    applied = _progress(spark, state)
-    changes = changes.where(F.col("BATCH_ID") <= applied)
+        # No extract has a keyed row: nothing to apply.
+        return None if stop_after is not None else contracts.select(*CONTRACT_COLUMNS)
+    changes.select("BATCH_ID").where(F.col("BATCH_ID") > done).distinct().write.mode("append").parquet(f"{state}/progress")
+    if stop_after is not None:
+        return None
+    changes = changes.where(F.col("BATCH_ID") <= _progress(spark, state))
     last = latest_per_key(changes.select(*CONTRACT_COLUMNS, "BATCH_ID"), ["CONTRACTNO"], [F.col("BATCH_ID")]).select(*CONTRACT_COLUMNS)
     return upsert(contracts.select(*CONTRACT_COLUMNS), last, ["CONTRACTNO"])
 
