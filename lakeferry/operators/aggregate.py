@@ -42,11 +42,6 @@ def with_file_count(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
     return df.repartition(n) if shuffle else df.coalesce(n)
 
 
-def sum_or_null(col: str):
-    """Sum of the non-null values; null when there are none."""
-    return F.sum(F.col(col))
-
-
 def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows, in ``order_by`` order when given.
 

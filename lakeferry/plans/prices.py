@@ -370,7 +370,9 @@ def full_load(spark: SparkSession, responses: DataFrame, lake: str, warehouse) -
     docs = read_landed(spark, landing)
     bars = flatten_docs(docs, ["symbol"]).select(*BAR_COLUMNS, "symbol")
     export = f"{lake}/formatted_prices"
-    bars.write.mode("overwrite").option("header", True).partitionBy("symbol").csv(export)
+    # One landed document per symbol, so each symbol's export is small and
+    # goes to one task and one file.
+    bars.repartition("symbol").write.mode("overwrite").option("header", True).partitionBy("symbol").csv(export)
     loaded = read_csv(spark, export, PRICE_TABLE_SCHEMA)
     warehouse.replace("prices", loaded, typed=False)
     return warehouse.read("prices").select("symbol", *BAR_COLUMNS)

@@ -125,7 +125,9 @@ def merge_history(spark: SparkSession, updates: DataFrame, table: str, staging:
         merged = updates
     write_parquet(merged, staging)
     staged = read_parquet(spark, staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(table)
+    # One task per symbol writes one file: a symbol's history holds at most
+    # one row per trading day, so no symbol can overload its task.
+    staged.repartition("symbol").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(table)
 
 
 def stream_price_history(spark: SparkSession, responses: DataFrame, table: str, checkpoint: str) -> None:
