@@ -193,3 +193,43 @@ def test_watchlist_coverage(spark):
         docs = [r for r in rows if R.doc_of(r["body"]) is not None and R.symbol_of(R.doc_of(r["body"])) == sym]
         assert g.n_docs == len(docs)
         assert g.last_doc_at == (max(r["requested_at"] for r in docs) if docs else None)
+
+
+def _meta_text(meta, key):
+    v = meta.get(key) if isinstance(meta, dict) else None
+    return v if isinstance(v, str) else None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_meta_fields(spark, scale):
+    expected = []
+    for r in _responses(scale):
+        doc = R.doc_of(r["body"])
+        if doc is None:
+            continue
+        meta = doc.get("meta")
+        price = meta.get("regularMarketPrice") if isinstance(meta, dict) else None
+        price = float(price) if isinstance(price, (int, float)) and not isinstance(price, bool) else None
+        keys = ["symbol", "currency", "exchangeName", "instrumentType"]
+        expected.append((r["response_id"], *[_meta_text(meta, k) for k in keys], price, _meta_text(meta, "dataGranularity"), _meta_text(meta, "range")))
+    got = prices.run_meta_fields(spark, data_dir(scale)).collect()
+    assert_same_rows([tuple(g) for g in got], expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_json_scan_matches_landed_docs(spark, scale):
+    landed = {g.symbol: json.loads(g.doc) for g in prices.run_land_by_symbol(spark, data_dir(scale)).collect()}
+    scanned = prices.run_json_scan(spark, data_dir(scale)).collect()
+    assert len(scanned) == len(landed)
+    for row in scanned:
+        doc = landed[row.meta.symbol]
+        assert row.timestamp == R._array(doc.get("timestamp"), "int")
+        quote = (doc.get("indicators") or {}).get("quote")
+        if not isinstance(quote, list):
+            assert row.indicators is None or row.indicators.quote is None
+            continue
+        assert len(row.indicators.quote) == len(quote)
+        for got, want in zip(row.indicators.quote, quote):
+            for f in R.FIELDS:
+                expected = R._array(want.get(f), "int" if f == "volume" else "float") if isinstance(want, dict) else None
+                assert getattr(got, f) == expected if got is not None else expected is None
