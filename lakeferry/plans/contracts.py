@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeferry.functions.calendar import fixed_interval_start, local_day, month_start
+from lakeferry.functions.calendar import local_day, month_start
 from lakeferry.operators.aggregate import partition_profile, preview, row_counts, union_parts
 from lakeferry.operators.columns import drop_columns
 from lakeferry.operators.intervals import assign_daily_intervals, assign_fixed_intervals

@@ -23,7 +23,7 @@ from lakeferry.functions import json as J
 from lakeferry.functions.calendar import LOCAL_TZ, epoch_to_date, format_date, month_start
 from lakeferry.operators.merge import latest_per_key
 from lakeferry.session import run_dir
-from lakeferry.sinks.files import land_json_by_key, write_csv, write_parquet
+from lakeferry.sinks.files import land_json_by_key, write_parquet
 from lakeferry.sources.files import read_csv, read_json, read_parquet, read_source_table
 
 # Declared shape of a chart document; undeclared fields are ignored on read.
@@ -238,8 +238,9 @@ def volume_median(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def bar_date_labels(responses: DataFrame) -> DataFrame:
     """Each distinct bar timestamp with its date in UTC and in local time."""
-    docs = typed_docs(responses, [])
-    ts = docs.select(F.explode("timestamp").alias("timestamp")).where(F.col("timestamp").isNotNull()).distinct()
+    docs = with_docs(responses).where(F.col("__doc").isNotNull())
+    stamps = F.try_variant_get(F.col("__doc"), "$.timestamp", "array<bigint>")
+    ts = docs.select(F.explode(stamps).alias("timestamp")).where(F.col("timestamp").isNotNull()).distinct()
     return ts.select(
         "timestamp",
         format_date(epoch_to_date(F.col("timestamp"))).alias("date_utc"),

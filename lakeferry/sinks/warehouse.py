@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeferry.functions.warehouse_types import AMOUNT_DECIMAL, target_type
+from lakeferry.functions.warehouse_types import target_type
 from lakeferry.sinks.jdbc import append_table, replace_table
 from lakeferry.sources.jdbc import JdbcConnection, read_table
 
