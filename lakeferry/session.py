@@ -42,13 +42,22 @@ def build_session(app_name: str = "lakeferry", master: str | None = None, **conf
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and staged data.
 
-    Reads ``spark.checkpoint.dir``; if the session has none, a private folder
-    is created and registered so ``DataFrame.checkpoint`` works as well.
+    Reads ``spark.checkpoint.dir`` (or the checkpoint folder set on the
+    context); if the session has none, a private folder is created and
+    registered so ``DataFrame.checkpoint`` works as well.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get(CHECKPOINT_CONF, None)
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not path and context is not None:
+        path = context.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="lakeferry-")
-        spark.sparkContext.setCheckpointDir(path)
+        if context is not None:
+            context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
