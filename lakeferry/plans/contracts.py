@@ -20,6 +20,7 @@ from lakeferry.operators.intervals import assign_daily_intervals, assign_fixed_i
 from lakeferry.operators.joins import DEFAULT_HOT_ROWS, left_join
 from lakeferry.operators.merge import latest_per_key
 from lakeferry.operators.nulls import fill_nulls, fill_timestamp
+from lakeferry.plans.publish import publish_if_passed
 from lakeferry.session import run_dir
 from lakeferry.sinks.files import read_legacy_parquet, write_n_files, write_parquet
 from lakeferry.sources.files import file_manifest, read_parquet, read_source_table
@@ -352,14 +353,7 @@ def run_stage_check_publish(spark: SparkSession, folder: str, target: str | None
     """Stage the enrichment, check it, and replace ``target`` only when every check passes."""
     contracts, customers = _tables(spark, folder, "contracts", "customers")
     work = run_dir(spark, "publish")
-    target = target or f"{work}/target"
     staging = f"{work}/staging"
     write_parquet(enrich_contracts(contracts, customers), staging)
     staged = read_parquet(spark, staging)
-    checks_path = f"{work}/checks"
-    write_parquet(stage_checks(staged, contracts).coalesce(1), checks_path)
-    checks = read_parquet(spark, checks_path)
-    failed = checks.where(F.col("n_failed") != 0).limit(1).count()
-    if failed == 0:
-        write_parquet(staged, target)
-    return checks
+    return publish_if_passed(spark, staged, stage_checks(staged, contracts), f"{work}/checks", target or f"{work}/target")

@@ -379,6 +379,30 @@ def full_load(spark: SparkSession, responses: DataFrame, lake: str, warehouse) -
     return warehouse.read("prices").select("symbol", *BAR_COLUMNS)
 
 
+def fetched_as_responses(fetched: DataFrame) -> DataFrame:
+    """Fetch results in the shape of stored chart responses.
+
+    The response id is a hash of symbol and fetch time, so a stored fetch
+    keeps its id; failed fetches keep a null body.
+    """
+    return fetched.select(
+        F.xxhash64("symbol", "fetched_at").alias("response_id"),
+        "symbol",
+        F.col("fetched_at").alias("requested_at"),
+        "http_status",
+        "body",
+    )
+
+
+def run_prices(spark: SparkSession, symbols: DataFrame, url_template: str, lake: str, warehouse, headers: dict[str, str] | None = None) -> DataFrame:
+    """Fetch every symbol's chart, store the responses once, then run the full load."""
+    from lakeferry.sources.http import fetch_charts
+
+    raw = f"{lake}/chart_responses"
+    write_parquet(fetched_as_responses(fetch_charts(symbols, url_template, headers)), raw)
+    return full_load(spark, read_parquet(spark, raw), lake, warehouse)
+
+
 def run_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The whole prices flow into a new lake folder and warehouse."""
     from lakeferry.sinks.warehouse import LakeWarehouse

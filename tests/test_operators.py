@@ -170,3 +170,30 @@ def test_payload_tests(spark):
     got = {r.i: (r.c, r.f, r.s) for r in df.select("i", J.country_ok(v).alias("c"), J.finance_ok(v).alias("f"), J.json_shape(F.col("body"), v).alias("s")).collect()}
     for i, (_, c, f, s) in enumerate(BODIES):
         assert got[i] == (c, f, s), BODIES[i]
+
+
+def test_explode_and_zip_arrays(spark):
+    from lakeferry.operators.columns import explode_array, expand_struct, zip_arrays
+
+    df = spark.createDataFrame([(1, [1, 2, 3], [1.5, None]), (2, [], [0.5]), (3, None, [1.0])], "id int, ts array<bigint>, close array<double>")
+    zipped = zip_arrays(df, ["ts", "close"], "bars")
+    rows = expand_struct(explode_array(zipped, "bars", "bar", position="pos"), "bar").collect()
+    got = sorted((r.id, r.pos, r.ts, r.close) for r in rows)
+    # Padding to the longest array; a null array nulls the zip, so id 3 gives no rows.
+    assert got == [(1, 0, 1, 1.5), (1, 1, 2, None), (1, 2, 3, None), (2, 0, None, 0.5)]
+
+
+def test_publish_checked(spark):
+    from lakeferry.plans.publish import publish_checked
+    from lakeferry.session import run_dir
+
+    work = run_dir(spark, "publish_test")
+    target = f"{work}/target"
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    bad = spark.createDataFrame([(1, "a"), (None, "b")], "k bigint, v string")
+    checks = {"k_not_null": F.col("k").isNull(), "v_not_null": F.col("v").isNull()}
+    counts = {r.check: r.n_failed for r in publish_checked(spark, good, checks, f"{work}/s1", target).collect()}
+    assert counts == {"k_not_null": 0, "v_not_null": 0}
+    counts = {r.check: r.n_failed for r in publish_checked(spark, bad, checks, f"{work}/s2", target).collect()}
+    assert counts == {"k_not_null": 1, "v_not_null": 0}
+    assert sorted(r.k for r in spark.read.parquet(target).collect()) == [1, 2]

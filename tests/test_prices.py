@@ -233,3 +233,21 @@ def test_json_scan_matches_landed_docs(spark, scale):
             for f in R.FIELDS:
                 expected = R._array(want.get(f), "int" if f == "volume" else "float") if isinstance(want, dict) else None
                 assert getattr(got, f) == expected if got is not None else expected is None
+
+
+def test_fetch_then_load_pipeline(spark, tmp_path):
+    from lakeferry.session import run_dir
+    from lakeferry.sinks.warehouse import LakeWarehouse
+
+    # Made-up chart responses served from local files instead of HTTP.
+    docs = {
+        "AAA": {"meta": {"symbol": "AAA"}, "timestamp": [1704205800, 1704292200], "indicators": {"quote": [{"close": [1.0, None], "high": [2.0, 2.5], "low": [0.5, 0.7], "open": [1.1, 1.2], "volume": [10, 20]}]}},
+        "BBB": {"meta": {"symbol": "BBB"}, "timestamp": [1704205800], "indicators": {"quote": []}},
+    }
+    for sym, doc in docs.items():
+        (tmp_path / f"{sym}.json").write_text(json.dumps({"chart": {"result": [doc], "error": None}}))
+    symbols = spark.createDataFrame([("AAA",), ("BBB",), ("CCC",)], "symbol string")
+    warehouse = LakeWarehouse(spark, run_dir(spark, "warehouse"))
+    table = prices.run_prices(spark, symbols, f"file://{tmp_path}/{{symbol}}.json", run_dir(spark, "market-data"), warehouse)
+    got = sorted(tuple(r) for r in table.collect())
+    assert got == [("AAA", 1704205800, 1.0, 2.0, 0.5, 1.1, 10, "02-01-2024"), ("AAA", 1704292200, None, 2.5, 0.7, 1.2, 20, "03-01-2024")]
