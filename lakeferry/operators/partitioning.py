@@ -1,0 +1,25 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks before CPU-heavy work.
+
+    A table stored as a few large files (or one unsplittable row group)
+    reads as fewer partitions than the cluster has cores, and parsing JSON
+    bodies would then run on those few cores.  Only in that case the rows are
+    redistributed round-robin (deterministically, so retries see the same
+    split); inputs that already have enough splits -- any large table -- are
+    returned unchanged and pay no shuffle.  Streaming inputs are left alone.
+    """
+    if df.isStreaming:
+        return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions import json as J
 from lakeferry.functions.calendar import LOCAL_TZ, epoch_to_date, format_date, month_start
 from lakeferry.operators.merge import latest_per_key
+from lakeferry.operators.partitioning import spread_for_cpu
 from lakeferry.session import run_dir
 from lakeferry.sinks.files import land_json_by_key, write_parquet
 from lakeferry.sources.files import read_csv, read_json, read_parquet, read_source_table
@@ -41,7 +42,7 @@ PRICE_TABLE_SCHEMA = "timestamp bigint, close double, high double, low double, o
 
 def with_docs(responses: DataFrame) -> DataFrame:
     """Add ``__json`` (the parsed body) and ``__doc`` (the chart document or null)."""
-    parsed = responses.withColumn("__json", J.parse("body"))
+    parsed = spread_for_cpu(responses).withColumn("__json", J.parse("body"))
     return parsed.withColumn("__doc", J.chart_doc(F.col("__json")))
 
 
@@ -371,9 +372,9 @@ def full_load(spark: SparkSession, responses: DataFrame, lake: str, warehouse) -
     docs = read_landed(spark, landing)
     bars = flatten_docs(docs, ["symbol"]).select(*BAR_COLUMNS, "symbol")
     export = f"{lake}/formatted_prices"
-    # One landed document per symbol, so each symbol's export is small and
-    # goes to one task and one file.
-    bars.repartition("symbol").write.mode("overwrite").option("header", True).partitionBy("symbol").csv(export)
+    # Each landed document is one file, read by one task, so a symbol's bars
+    # already sit in one task and its folder gets one file without a shuffle.
+    bars.write.mode("overwrite").option("header", True).partitionBy("symbol").csv(export)
     loaded = read_csv(spark, export, PRICE_TABLE_SCHEMA)
     warehouse.replace("prices", loaded, typed=False)
     return warehouse.read("prices").select("symbol", *BAR_COLUMNS)

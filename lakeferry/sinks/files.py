@@ -109,16 +109,16 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
 
 
 def land_json_by_key(docs: DataFrame, path: str, key: str, doc_col: str = "doc") -> None:
-    """Store one JSON text per key under ``<path>/<key>=<value>/``.
+    """Store JSON texts under ``<path>/<key>=<value>/``, one per line.
 
     Only the keys present in ``docs`` are replaced (dynamic partition
     overwrite); documents of other keys stay in place.  Each key's folder holds
-    exactly the documents given for it, written as UTF-8 JSON lines.  Rows are
-    hash-partitioned by key first so each key's folder is written by one task.
+    exactly the documents given for it, written as UTF-8 JSON lines (in one
+    file when the key's rows sit in one partition, as after an aggregation
+    by key).
     """
     (
         docs.select(key, F.col(doc_col).alias("value"))
-        .repartition(key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)

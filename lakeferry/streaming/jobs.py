@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,36 +104,53 @@ def latest_bars(responses: DataFrame) -> DataFrame:
     return best.select("symbol", "timestamp", *[F.col(f"w.bar.{c}").alias(c) for c in BAR_COLUMNS[1:]], F.col("w.response_id").alias("response_id"))
 
 
-def merge_history(spark: SparkSession, updates: DataFrame, table: str, staging: str) -> None:
-    """Upsert updated bars into ``table`` (Parquet, partitioned by ``symbol``).
+HISTORY_BUCKETS = 64
 
-    Only the partitions of symbols in ``updates`` are rewritten: their
-    current rows minus the updated keys, plus the updates, are staged and
-    then swapped in by dynamic partition overwrite.
+
+def history_bucket(symbol, buckets: int = HISTORY_BUCKETS):
+    """The storage bucket of a symbol in the keyed history table."""
+    return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
+
+
+def merge_history(spark: SparkSession, updates: DataFrame, table: str, staging: str, buckets: int = HISTORY_BUCKETS) -> None:
+    """Upsert updated bars into ``table``, Parquet partitioned by a hash bucket of the symbol.
+
+    Only the buckets holding updated symbols are rewritten: their current
+    rows minus the updated keys, plus the updates, are staged and then
+    swapped in by dynamic partition overwrite.  The list of touched buckets
+    has at most ``buckets`` entries.
     """
     cols = ["symbol", "timestamp", *BAR_COLUMNS[1:], "response_id"]
-    updates = updates.select(*cols)
+    updates = updates.select(*cols).withColumn("bucket", history_bucket(F.col("symbol"), buckets))
+    touched = [r[0] for r in updates.select("bucket").distinct().collect()]
+    if not touched:
+        return
     try:
-        current = spark.read.parquet(table).select(*cols)
-        touched = current.join(updates.select("symbol").distinct(), "symbol", "left_semi")
-        kept = touched.join(updates.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
+        current = spark.read.parquet(table).where(F.col("bucket").isin(touched)).select(*cols, "bucket")
+        kept = current.join(updates.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
         merged = kept.unionByName(updates)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-            raise
+    except AnalysisException:
         merged = updates
     write_parquet(merged, staging)
     staged = read_parquet(spark, staging)
-    # One task per symbol writes one file: a symbol's history holds at most
-    # one row per trading day, so no symbol can overload its task.
-    staged.repartition("symbol").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(table)
+    staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    """The keyed price history, one row per (symbol, timestamp)."""
+    return read_parquet(spark, table).select("symbol", *BAR_COLUMNS, "response_id")
 
 
 def stream_price_history(spark: SparkSession, responses: DataFrame, table: str, checkpoint: str) -> None:
     """Maintain the merged price history from a stream of raw chart responses."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_history(spark, batch, table, f"{checkpoint}_merge_staging")
+        # The merge reads the micro-batch twice; keep it instead of recomputing it.
+        batch.persist()
+        try:
+            merge_history(spark, batch, table, f"{checkpoint}_merge_staging")
+        finally:
+            batch.unpersist()
 
     q = latest_bars(responses).writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     _run(q.trigger(availableNow=True).start())
@@ -163,4 +181,4 @@ def run_stream_api_health(spark: SparkSession, folder: str) -> DataFrame:
 def run_stream_price_history(spark: SparkSession, folder: str) -> DataFrame:
     work = run_dir(spark, "stream_prices")
     stream_price_history(spark, read_table_stream(spark, folder, "chart_responses"), f"{work}/history", f"{work}/checkpoint")
-    return read_parquet(spark, f"{work}/history").select("symbol", *BAR_COLUMNS, "response_id")
+    return read_history(spark, f"{work}/history")

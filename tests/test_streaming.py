@@ -74,5 +74,5 @@ def test_stream_price_history_any_order(spark):
     S.stream_price_history(spark, _stream(spark, inbox), f"{work}/h", f"{work}/cp")
     older.drop("neg").repartition(2).write.mode("append").parquet(inbox)
     S.stream_price_history(spark, _stream(spark, inbox), f"{work}/h", f"{work}/cp")
-    got = read_parquet(spark, f"{work}/h").select("symbol", *prices.BAR_COLUMNS, "response_id")
+    got = S.read_history(spark, f"{work}/h")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in prices.merged_history(responses).collect())
