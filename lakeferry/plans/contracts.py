@@ -25,7 +25,8 @@ from lakeferry.session import run_dir
 from lakeferry.sinks.files import read_legacy_parquet, write_n_files, write_parquet
 from lakeferry.sources.files import file_manifest, read_parquet, read_source_table
 
-# Run time used for missing modification times in repeatable runs.
+# Run time the runners use for missing modification times, so that reruns
+# give identical rows.  Transforms default to the current time instead.
 AS_OF = dt.datetime(2024, 8, 22, 0, 0, 0)
 # Code columns present on both sides of the join; they are not loaded.
 CLASHING_CODES = ["BRID", "CUSTTYPE", "STATUS"]
@@ -41,16 +42,19 @@ LEGACY_CUTOFF = "1900-01-01 00:00:00"
 # ---------------------------------------------------------------- transforms
 
 
-def enrich_contracts(contracts: DataFrame, customers: DataFrame, as_of: dt.datetime = AS_OF, drop: list[str] | None = CLASHING_CODES, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def enrich_contracts(contracts: DataFrame, customers: DataFrame, as_of: dt.datetime | None = None, drop: list[str] | None = CLASHING_CODES, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Left-join contracts to customers and apply the audit defaults.
 
+    ``as_of`` fills missing modification times; by default it is the
+    current time, read once on the driver so every row gets the same value.
+
     With ``drop=None`` every column of both sides is kept, clashing names
     included (a preview shape that cannot be written to Parquet).
     """
     if drop is not None:
         contracts, customers = drop_columns(contracts, drop), drop_columns(customers, drop)
     joined = left_join(contracts, customers, "CUSTID", hot_rows=hot_rows, allow_clashes=drop is None)
-    filled = fill_timestamp(fill_nulls(joined, AUDIT_DEFAULTS), "MODIFYDATE", as_of)
+    filled = fill_timestamp(fill_nulls(joined, AUDIT_DEFAULTS), "MODIFYDATE", as_of or dt.datetime.now())
     return filled.select(*ENRICHED_COLUMNS) if drop is not None else filled
 
 
@@ -215,14 +219,14 @@ def run_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich contracts and replace the staged enriched dataset; return the staged copy."""
     contracts, customers = _tables(spark, folder, "contracts", "customers")
     lake = run_dir(spark, "lake")
-    write_parquet(enrich_contracts(contracts, customers), f"{lake}/JOIN_TABLES")
+    write_parquet(enrich_contracts(contracts, customers, AS_OF), f"{lake}/JOIN_TABLES")
     return read_parquet(spark, f"{lake}/JOIN_TABLES")
 
 
 def run_enrich_keep_all(spark: SparkSession, folder: str) -> DataFrame:
     """Preview of the enrichment keeping every column of both sides."""
     contracts, customers = _tables(spark, folder, "contracts", "customers")
-    return enrich_contracts(contracts, customers, drop=None)
+    return enrich_contracts(contracts, customers, AS_OF, drop=None)
 
 
 def run_dedup_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +237,7 @@ def run_dedup_customers(spark: SparkSession, folder: str) -> DataFrame:
 def run_enrich_dedup_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Enrichment against de-duplicated customers: exactly one row per contract."""
     contracts, customers = _tables(spark, folder, "contracts", "customers")
-    return enrich_contracts(contracts, dedup_customers(customers))
+    return enrich_contracts(contracts, dedup_customers(customers), AS_OF)
 
 
 def run_duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,14 +340,14 @@ def run_late_update_rows(spark: SparkSession, folder: str) -> DataFrame:
 def run_partition_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Partitions of the enriched result and the rows in each."""
     contracts, customers = _tables(spark, folder, "contracts", "customers")
-    return partition_profile(enrich_contracts(contracts, customers))
+    return partition_profile(enrich_contracts(contracts, customers, AS_OF))
 
 
 def run_write_n_files(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Write the enrichment as ``n`` files; report the data files and rows found."""
     contracts, customers = _tables(spark, folder, "contracts", "customers")
     path = f"{run_dir(spark, 'lake')}/JOIN_TABLES"
-    write_n_files(enrich_contracts(contracts, customers), path, n)
+    write_n_files(enrich_contracts(contracts, customers, AS_OF), path, n)
     files = file_manifest(spark, path, ".parquet").select(F.lit(1).alias("f"), F.lit(0).alias("r"))
     rows = read_parquet(spark, path).select(F.lit(0).alias("f"), F.lit(1).alias("r"))
     return files.unionByName(rows).agg(F.sum("f").cast("bigint").alias("n_files"), F.sum("r").cast("bigint").alias("n_rows"))
@@ -354,6 +358,6 @@ def run_stage_check_publish(spark: SparkSession, folder: str, target: str | None
     contracts, customers = _tables(spark, folder, "contracts", "customers")
     work = run_dir(spark, "publish")
     staging = f"{work}/staging"
-    write_parquet(enrich_contracts(contracts, customers), staging)
+    write_parquet(enrich_contracts(contracts, customers, AS_OF), staging)
     staged = read_parquet(spark, staging)
     return publish_if_passed(spark, staged, stage_checks(staged, contracts), f"{work}/checks", target or f"{work}/target")

@@ -39,7 +39,7 @@ def test_stream_enrich_restart(spark):
     second.repartition(2).write.mode("append").parquet(inbox)
     S.stream_enrich(_stream(spark, inbox), customers, f"{work}/sink", f"{work}/cp")
     S.stream_enrich(_stream(spark, inbox), customers, f"{work}/sink", f"{work}/cp")
-    assert _bag(S.read_enriched_sink(spark, f"{work}/sink")) == _bag(C.enrich_contracts(contracts, customers))
+    assert _bag(S.read_enriched_sink(spark, f"{work}/sink")) == _bag(C.enrich_contracts(contracts, customers, C.AS_OF))
 
 
 def test_stream_daily_totals_restart(spark):
