@@ -30,24 +30,19 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, places: int):
+def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        # Sums of doubles depend on their order; compare about 12 significant digits.
-        return float(f"{v:.{places + 6}g}")
     if isinstance(v, decimal.Decimal):
-        return _norm(float(v), places)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+        return float(v)
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
-        return _norm(v.to_pydatetime(), places)
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
@@ -55,12 +50,35 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def as_bag(rows: list[tuple], places: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, places) for v in r) for r in rows)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], places: int = 6) -> None:
-    """Equal as multisets of rows, floats compared to ``places`` decimals."""
-    a, e = as_bag(actual, places), as_bag(expected, places)
-    missing, extra = e - a, a - e
-    assert not missing and not extra, f"rows differ: {sum(missing.values())} missing e.g. {list(missing)[:3]}; {sum(extra.values())} extra e.g. {list(extra)[:3]}"
+def _split(row: tuple) -> tuple[tuple, tuple]:
+    """(the row with floats masked, the floats in order)."""
+    values = [_norm(v) for v in row]
+    return tuple("<f>" if isinstance(v, float) else v for v in values), tuple(v for v in values if isinstance(v, float))
+
+
+def as_bag(rows: list[tuple]) -> Counter:
+    """Rows as a multiset, floats rounded to 9 significant digits (for coarse comparisons)."""
+    return Counter(tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in (_norm(x) for x in r)) for r in rows)
+
+
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
+    """Equal as multisets of rows; floats equal within a relative tolerance.
+
+    Sums of doubles depend on the order they are added in, so exact float
+    equality is not expected between engines.
+    """
+    groups: dict[tuple, list[list[tuple]]] = {}
+    for side, rows in enumerate((actual, expected)):
+        for r in rows:
+            key, floats = _split(r)
+            groups.setdefault(key, [[], []])[side].append(floats)
+    problems = []
+    for key, (a, e) in groups.items():
+        if len(a) != len(e):
+            problems.append((key, len(a), len(e)))
+            continue
+        for fa, fe in zip(sorted(a), sorted(e)):
+            if not all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-9) for x, y in zip(fa, fe)):
+                problems.append((key, fa, fe))
+                break
+    assert not problems, f"{len(problems)} row groups differ (key, actual, expected), e.g. {problems[:3]}"

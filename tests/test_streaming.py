@@ -10,11 +10,11 @@ from lakeferry.plans import api_health, contracts as C, prices
 from lakeferry.session import run_dir
 from lakeferry.sources.files import read_parquet, read_source_table
 from lakeferry.streaming import jobs as S
-from tests.helpers import as_bag, data_dir
+from tests.helpers import assert_same_rows, data_dir
 
 
-def _bag(df):
-    return as_bag([tuple(r) for r in df.collect()])
+def _rows(df):
+    return [tuple(r) for r in df.collect()]
 
 
 def _two_arrivals(spark, df, order_col, tag):
@@ -39,7 +39,7 @@ def test_stream_enrich_restart(spark):
     second.repartition(2).write.mode("append").parquet(inbox)
     S.stream_enrich(_stream(spark, inbox), customers, f"{work}/sink", f"{work}/cp")
     S.stream_enrich(_stream(spark, inbox), customers, f"{work}/sink", f"{work}/cp")
-    assert _bag(S.read_enriched_sink(spark, f"{work}/sink")) == _bag(C.enrich_contracts(contracts, customers, C.AS_OF))
+    assert_same_rows(_rows(S.read_enriched_sink(spark, f"{work}/sink")), _rows(C.enrich_contracts(contracts, customers, C.AS_OF)))
 
 
 def test_stream_daily_totals_restart(spark):
@@ -51,7 +51,7 @@ def test_stream_daily_totals_restart(spark):
     S.stream_daily_totals(_stream(spark, inbox), f"{work}/t", f"{work}/cp")
     second.repartition(2).write.mode("append").parquet(inbox)
     S.stream_daily_totals(_stream(spark, inbox), f"{work}/t", f"{work}/cp")
-    assert _bag(read_parquet(spark, f"{work}/t")) == _bag(C.daily_totals(contracts))
+    assert_same_rows(_rows(read_parquet(spark, f"{work}/t")), _rows(C.daily_totals(contracts)))
 
 
 def test_stream_api_health_restart(spark):
@@ -62,7 +62,7 @@ def test_stream_api_health_restart(spark):
     S.stream_api_health(_stream(spark, inbox), f"{work}/t", f"{work}/cp")
     second.repartition(2).write.mode("append").parquet(inbox)
     S.stream_api_health(_stream(spark, inbox), f"{work}/t", f"{work}/cp")
-    assert _bag(read_parquet(spark, f"{work}/t")) == _bag(api_health.health_counts(payloads))
+    assert_same_rows(_rows(read_parquet(spark, f"{work}/t")), _rows(api_health.health_counts(payloads)))
 
 
 def test_stream_price_history_any_order(spark):
