@@ -51,6 +51,16 @@ def doc_symbol(doc: Column) -> Column:
     return J.string_value(doc, "$.meta.symbol")
 
 
+def doc_text(body: Column, doc: Column) -> Column:
+    """The document as JSON text, as written in the body (number forms kept).
+
+    The VARIANT value decides whether there is a document; the text itself
+    is copied out of the body, since re-serialising a VARIANT normalises
+    numbers such as ``15.0`` to ``15``.
+    """
+    return F.when(doc.isNotNull(), F.coalesce(F.get_json_object(body, "$.chart.result[0]"), F.to_json(doc)))
+
+
 def typed_doc(doc: Column) -> Column:
     """The document cast to the declared chart shape; values of the wrong type become null."""
     return F.try_variant_get(doc, "$", CHART_DOC_TYPE)
@@ -59,7 +69,7 @@ def typed_doc(doc: Column) -> Column:
 def unwrap(responses: DataFrame) -> DataFrame:
     """``(response_id, symbol, doc)`` per response: the document as JSON text, or nulls."""
     d = with_docs(responses)
-    return d.select("response_id", doc_symbol(F.col("__doc")).alias("symbol"), F.to_json(F.col("__doc")).alias("doc"))
+    return d.select("response_id", doc_symbol(F.col("__doc")).alias("symbol"), doc_text(F.col("body"), F.col("__doc")).alias("doc"))
 
 
 def meta_fields(responses: DataFrame) -> DataFrame:
@@ -252,7 +262,7 @@ def bar_date_labels(responses: DataFrame) -> DataFrame:
 def latest_docs(responses: DataFrame) -> DataFrame:
     """Per document symbol (as written), the newest response's document as JSON text."""
     d = with_docs(responses).where(F.col("__doc").isNotNull())
-    d = d.select(doc_symbol(F.col("__doc")).alias("symbol"), "response_id", "requested_at", F.to_json(F.col("__doc")).alias("doc"))
+    d = d.select(doc_symbol(F.col("__doc")).alias("symbol"), "response_id", "requested_at", doc_text(F.col("body"), F.col("__doc")).alias("doc"))
     d = d.where(F.col("symbol").isNotNull())
     return latest_per_key(d, ["symbol"], [F.col("requested_at"), F.col("response_id")])
 
