@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 
 def parse(body: Column | str) -> Column:
-    """The body as VARIANT, or null when it is null or not JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The body as VARIANT, or null when it is null or not exactly one JSON value.
+
+    ``try_parse_json`` alone accepts text after the first value (``{} x``).
+    Parsing ``[body]`` instead makes the parser reject anything but a list of
+    values, and requiring that list to hold one element rejects ``1, 2``; the
+    element is the value, so each body is still parsed once.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.variant_get(wrapped, "$[1]", "variant").isNull(), F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def field(v: Column, path: str) -> Column:

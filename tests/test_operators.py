@@ -161,6 +161,11 @@ BODIES = [
     ('{"finance": [{"result": null}]}', False, False, "object"),
     ("null", False, False, "other_json"),
     ('{"country": "Vi\\u1ec7t"}', True, False, "object"),
+    ('{"country": "VN"} trailing', False, False, "not_json"),
+    ('{"country": "VN"}{"country": "TH"}', False, False, "not_json"),
+    ("1, 2", False, False, "not_json"),
+    ('  {"finance": {"result": null}}\n', False, True, "object"),
+    ("[]", False, False, "other_json"),
 ]
 
 
