@@ -9,9 +9,13 @@ a number to a string and so cannot tell them apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Objects with a repeated key are still JSON (the last value wins, as in most
+# parsers); Spark's VARIANT parser rejects them unless this is set.
+ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def parse(body: Column | str) -> Column:
     """The body as VARIANT, or null when it is null or not exactly one JSON value.
@@ -26,6 +30,24 @@ def parse(body: Column | str) -> Column:
     return F.when(F.variant_get(wrapped, "$[1]", "variant").isNull(), F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def with_parsed(df: DataFrame, body: str, name: str) -> DataFrame:
+    """``df`` with ``name``, the parsed ``body`` (see ``parse``).
+
+    The column is added while repeated keys are allowed; Spark fixes that
+    choice when it analyses the expression, so the setting is restored at once.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(ALLOW_DUPLICATE_KEYS, None)
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, "true")
+    try:
+        return df.withColumn(name, parse(body))
+    finally:
+        if before is None:
+            spark.conf.unset(ALLOW_DUPLICATE_KEYS)
+        else:
+            spark.conf.set(ALLOW_DUPLICATE_KEYS, before)
+
+
 def field(v: Column, path: str) -> Column:
     """A VARIANT sub-value at a JSON path; null when absent (explicit JSON null stays a VARIANT null)."""
     return F.variant_get(v, path, "variant")

@@ -19,7 +19,7 @@ QUOTE_API = "quote_health"
 
 def with_tests(payloads: DataFrame) -> DataFrame:
     """Add ``__json`` (parsed body), ``country_ok`` and ``finance_ok``."""
-    p = payloads.withColumn("__json", J.parse("body"))
+    p = J.with_parsed(payloads, "body", "__json")
     return p.withColumn("country_ok", J.country_ok(F.col("__json"))).withColumn("finance_ok", J.finance_ok(F.col("__json")))
 
 
@@ -60,7 +60,7 @@ def quote_ready_daily(payloads: DataFrame) -> DataFrame:
 
 def json_shapes(payloads: DataFrame) -> DataFrame:
     """Count of raw bodies per endpoint and shape."""
-    p = payloads.withColumn("__json", J.parse("body"))
+    p = J.with_parsed(payloads, "body", "__json")
     return p.groupBy("api", J.json_shape(F.col("body"), F.col("__json")).alias("shape")).agg(F.count(F.lit(1)).alias("n"))
 
 

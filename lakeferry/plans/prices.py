@@ -42,7 +42,7 @@ PRICE_TABLE_SCHEMA = "timestamp bigint, close double, high double, low double, o
 
 def with_docs(responses: DataFrame) -> DataFrame:
     """Add ``__json`` (the parsed body) and ``__doc`` (the chart document or null)."""
-    parsed = spread_for_cpu(responses).withColumn("__json", J.parse("body"))
+    parsed = J.with_parsed(spread_for_cpu(responses), "body", "__json")
     return parsed.withColumn("__doc", J.chart_doc(F.col("__json")))
 
 

@@ -166,12 +166,13 @@ BODIES = [
     ("1, 2", False, False, "not_json"),
     ('  {"finance": {"result": null}}\n', False, True, "object"),
     ("[]", False, False, "other_json"),
+    ('{"country": "", "country": "TH"}', True, False, "object"),
 ]
 
 
 def test_payload_tests(spark):
-    df = spark.createDataFrame([(i, b) for i, (b, *_) in enumerate(BODIES)], "i int, body string")
-    v = J.parse("body")
+    df = J.with_parsed(spark.createDataFrame([(i, b) for i, (b, *_) in enumerate(BODIES)], "i int, body string"), "body", "v")
+    v = F.col("v")
     got = {r.i: (r.c, r.f, r.s) for r in df.select("i", J.country_ok(v).alias("c"), J.finance_ok(v).alias("f"), J.json_shape(F.col("body"), v).alias("s")).collect()}
     for i, (_, c, f, s) in enumerate(BODIES):
         assert got[i] == (c, f, s), BODIES[i]
