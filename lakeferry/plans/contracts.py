@@ -42,7 +42,13 @@ LEGACY_CUTOFF = "1900-01-01 00:00:00"
 # ---------------------------------------------------------------- transforms
 
 
-def enrich_contracts(contracts: DataFrame, customers: DataFrame, as_of: dt.datetime | None = None, drop: list[str] | None = CLASHING_CODES, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def enrich_contracts(
+    contracts: DataFrame,
+    customers: DataFrame,
+    as_of: dt.datetime | None = None,
+    drop: list[str] | None = CLASHING_CODES,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
+) -> DataFrame:
     """Left-join contracts to customers and apply the audit defaults.
 
     ``as_of`` fills missing modification times; by default it is the
@@ -196,7 +202,8 @@ def stage_checks(staged: DataFrame, contracts: DataFrame) -> DataFrame:
         F.count_distinct("CONTRACTNO").alias("distinct_keys"),
     )
     src = contracts.agg(F.count(F.lit(1)).alias("source_rows"))
-    both = s.unionByName(src, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in ["rows", "null_keys", "keyed", "distinct_keys", "source_rows"]])
+    measures = ["rows", "null_keys", "keyed", "distinct_keys", "source_rows"]
+    both = s.unionByName(src, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in measures])
     return both.select(
         F.inline(
             F.array(

@@ -24,7 +24,14 @@ def append_table(df: DataFrame, conn: JdbcConnection, table: str, batchsize: int
     df.write.format("jdbc").options(**write_options(conn, table, batchsize, num_partitions)).mode("append").save()
 
 
-def replace_table(df: DataFrame, conn: JdbcConnection, table: str, batchsize: int = 10_000, num_partitions: int | None = None, keep_schema: bool = True) -> None:
+def replace_table(
+    df: DataFrame,
+    conn: JdbcConnection,
+    table: str,
+    batchsize: int = 10_000,
+    num_partitions: int | None = None,
+    keep_schema: bool = True,
+) -> None:
     """Full refresh: the table ends holding exactly the rows of ``df``.
 
     With ``keep_schema`` the table is truncated rather than dropped, so its
