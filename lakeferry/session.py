@@ -43,8 +43,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and staged data.
 
     Reads ``spark.checkpoint.dir`` (or the checkpoint folder set on the
-    context); if the session has none, a private folder is created and
-    registered so ``DataFrame.checkpoint`` works as well.
+    context).  Only a local session without one gets a private temporary
+    folder, registered so ``DataFrame.checkpoint`` works as well; on a
+    cluster the setting is required.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     context = None
@@ -55,6 +56,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not path and context is not None:
         path = context.getCheckpointDir()
     if not path:
+        master = context.master if context is not None else ""
+        if master and not master.startswith("local"):
+            # Executors on other machines could not see a local folder.
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="lakeferry-")
         if context is not None:
             context.setCheckpointDir(path)
