@@ -203,3 +203,27 @@ def test_publish_checked(spark):
     counts = {r.check: r.n_failed for r in publish_checked(spark, bad, checks, f"{work}/s2", target).collect()}
     assert counts == {"k_not_null": 1, "v_not_null": 0}
     assert sorted(r.k for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
+def test_split_fit_quarantines_each_broken_rule(spark):
+    from lakeferry.plans.loads import split_fit, type_fit_report
+
+    rows = [
+        (1, 12.345678, "ok", "u"),
+        (2, 1e15, "x" * 256, "u"),
+        (3, -999999999999999.0, "é" * 128, None),
+        (4, None, None, "y" * 255),
+        (5, 123.45675, "ok", "u"),
+    ]
+    df = spark.createDataFrame(rows, "CONTRACTNO bigint, AMOUNT double, FULLNAME string, USERMODIFY string")
+    fit, bad = split_fit(df)
+    assert dict(fit.dtypes)["AMOUNT"] == "decimal(19,4)"
+    assert sorted((r.CONTRACTNO, str(r.AMOUNT)) for r in fit.collect()) == [(1, "12.3457"), (4, "None"), (5, "123.4568")]
+    assert sorted((r.CONTRACTNO, r.rule) for r in bad.collect()) == [(2, "AMOUNT_too_many_digits"), (2, "FULLNAME_too_long"), (3, "FULLNAME_too_long")]
+    report = {r.column_name: (r.target_type, r.n_null, r.n_unfit) for r in type_fit_report(df).collect()}
+    assert report == {
+        "CONTRACTNO": ("NUMBER(19)", 0, 0),
+        "AMOUNT": ("NUMBER(19,4)", 1, 1),
+        "FULLNAME": ("VARCHAR2(255)", 1, 2),
+        "USERMODIFY": ("VARCHAR2(255)", 1, 0),
+    }
