@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def _epoch_ntz():
     """Midnight of 1970-01-01 as a wall-clock timestamp."""
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -25,15 +26,26 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """
     payload = [c for c in df.columns if c not in keys]
     top = F.max(F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], F.struct(*payload).alias("__row")))
-    return df.groupBy(*keys).agg(top.alias("__top")).select(*keys, *[F.col(f"__top.__row.`{c}`").alias(c) for c in payload]).select(*df.columns)
+    best = df.groupBy(*keys).agg(top.alias("__top"))
+    return best.select(*keys, *[F.col(f"__top.__row.`{c}`").alias(c) for c in payload]).select(*df.columns)
+
 
+def _descending(c: Column, kind: str) -> Column:
+    """A key whose ascending order is the descending order of ``c``, nulls last.
 
-def _descending(c: Column) -> Column:
-    """A numeric key that sorts in the reverse order of a timestamp or number."""
-    return -F.timestamp_diff("MICROSECOND", _epoch_ntz(), c.cast("timestamp_ntz"))
+    ``max`` over a struct ranks nulls lowest; this mirrors it for ``min``.
+    """
+    value = -F.timestamp_diff("MICROSECOND", _epoch_ntz(), c.cast("timestamp_ntz")) if kind == "ts" else -c
+    return F.struct(c.isNull().alias("null"), value.alias("value"))
 
 
-def unique_winner_per_key(df: DataFrame, key: str, order: Sequence[tuple[str, str]], value_cols: Sequence[str], what: str = "update") -> DataFrame:
+def unique_winner_per_key(
+    df: DataFrame,
+    key: str,
+    order: Sequence[tuple[str, str]],
+    value_cols: Sequence[str],
+    what: str = "update",
+) -> DataFrame:
     """One row per key with the greatest ``order``; distinct rows tying at the top fail.
 
     ``order`` lists ``(column, kind)`` with kind ``"ts"`` (a timestamp) or
@@ -43,7 +55,7 @@ def unique_winner_per_key(df: DataFrame, key: str, order: Sequence[tuple[str, st
     """
     row = F.struct(*[F.col(c) for c in value_cols]).alias("__row")
     hi = F.max(F.struct(*[F.col(c).alias(f"__o{i}") for i, (c, _) in enumerate(order)], row))
-    neg = [(_descending(F.col(c)) if kind == "ts" else -F.col(c)).alias(f"__o{i}") for i, (c, kind) in enumerate(order)]
+    neg = [_descending(F.col(c), kind).alias(f"__o{i}") for i, (c, kind) in enumerate(order)]
     lo = F.min(F.struct(*neg, row))
     agg = df.groupBy(key).agg(hi.alias("__hi"), lo.alias("__lo"))
     tie = ~F.col("__hi.__row").eqNullSafe(F.col("__lo.__row"))

@@ -89,6 +89,9 @@ def test_unique_winner_fails_on_distinct_ties(spark):
     ok = spark.createDataFrame([(1, T(2024, 1, 1), 1, "a"), (1, T(2024, 1, 1), 1, "a"), (1, T(2023, 1, 1), 2, "b")], "k bigint, ts timestamp_ntz, b int, v string")
     got = unique_winner_per_key(ok, "k", [("ts", "ts"), ("b", "num")], ["v"]).collect()
     assert [(r.k, r.v) for r in got] == [(1, "a")]
+    # A null order value ranks lowest and never makes a tie.
+    with_null = spark.createDataFrame([(2, None, 1, "x"), (2, T(2024, 1, 1), None, "y"), (2, T(2024, 1, 1), 3, "z")], "k bigint, ts timestamp_ntz, b int, v string")
+    assert [(r.k, r.v) for r in unique_winner_per_key(with_null, "k", [("ts", "ts"), ("b", "num")], ["v"]).collect()] == [(2, "z")]
     tied = spark.createDataFrame([(1, T(2024, 1, 1), 1, "a"), (1, T(2024, 1, 1), 1, None)], "k bigint, ts timestamp_ntz, b int, v string")
     with pytest.raises(Exception, match="tie"):
         unique_winner_per_key(tied, "k", [("ts", "ts"), ("b", "num")], ["v"]).collect()
