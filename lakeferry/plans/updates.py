@@ -88,8 +88,8 @@ def replay_updates(spark: SparkSession, contracts: DataFrame, updates: DataFrame
         pending = pending.where(F.col("BATCH_ID") <= stop_after)
     write_partitioned(nulls.where(F.col("BATCH_ID") > done), f"{state}/quarantine", ["BATCH_ID"])
     winners = unique_winner_per_key(
-        pending.withColumn("__key", F.struct("BATCH_ID", "CONTRACTNO")), "__key", [("UPDATED_AT", "ts")], CONTRACT_COLUMNS
-    ).select(F.col("__key.BATCH_ID").alias("BATCH_ID"), *CONTRACT_COLUMNS)
+        pending.withColumn("batch_and_contract", F.struct("BATCH_ID", "CONTRACTNO")), "batch_and_contract", [("UPDATED_AT", "ts")], CONTRACT_COLUMNS
+    ).select(F.col("batch_and_contract.BATCH_ID").alias("BATCH_ID"), *CONTRACT_COLUMNS)
     write_partitioned(winners, f"{state}/changes", ["BATCH_ID"])
     try:
         changes = spark.read.parquet(f"{state}/changes")
