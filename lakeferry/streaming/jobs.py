@@ -46,17 +46,24 @@ def _run(query) -> None:
 # ---------------------------------------------------------------- enrichment
 
 
+def write_enriched_batch(batch: DataFrame, batch_id: int, customers: DataFrame, sink: str, as_of: dt.datetime = AS_OF, hot_rows: int | None = DEFAULT_HOT_ROWS) -> None:
+    """Enrich one micro-batch and write it as ``<sink>/batch_id=<id>``.
+
+    Rewriting the same batch id replaces that partition only, so a batch
+    replayed after a failure leaves the sink as one clean run would.
+    """
+    out = enrich_contracts(batch, customers, as_of, hot_rows=hot_rows).withColumn("batch_id", F.lit(batch_id))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink)
+
+
 def stream_enrich(contracts: DataFrame, customers: DataFrame, sink: str, checkpoint: str, as_of: dt.datetime = AS_OF, hot_rows: int | None = DEFAULT_HOT_ROWS) -> None:
     """Enrich each micro-batch of contracts against the customers table.
 
-    Each batch is joined as a static DataFrame (so the skew-safe join
-    applies) and written to ``<sink>/batch_id=<id>``; a replayed batch
-    overwrites its own partition only.
+    Each batch is joined as a static DataFrame, so the skew-safe join applies.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = enrich_contracts(batch, customers, as_of, hot_rows=hot_rows).withColumn("batch_id", F.lit(batch_id))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink)
+        write_enriched_batch(batch, batch_id, customers, sink, as_of, hot_rows)
 
     _run(contracts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

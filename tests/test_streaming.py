@@ -76,3 +76,23 @@ def test_stream_price_history_any_order(spark):
     S.stream_price_history(spark, _stream(spark, inbox), f"{work}/h", f"{work}/cp")
     got = S.read_history(spark, f"{work}/h")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in prices.merged_history(responses).collect())
+
+
+def test_replayed_batches_leave_sinks_unchanged(spark):
+    folder = data_dir("odd")
+    contracts, customers = read_source_table(spark, folder, "contracts"), read_source_table(spark, folder, "customers")
+    work = run_dir(spark, "replay_sinks")
+    part = contracts.where(F.col("CONTRACTNO") % 2 == 0)
+    S.write_enriched_batch(part, 0, customers, f"{work}/sink")
+    S.write_enriched_batch(contracts.where(F.col("CONTRACTNO") % 2 == 1), 1, customers, f"{work}/sink")
+    once = _rows(S.read_enriched_sink(spark, f"{work}/sink"))
+    S.write_enriched_batch(part, 0, customers, f"{work}/sink")
+    assert_same_rows(_rows(S.read_enriched_sink(spark, f"{work}/sink")), once)
+    assert_same_rows(once, _rows(C.enrich_contracts(contracts, customers, C.AS_OF)))
+
+    responses = read_source_table(spark, data_dir("sf0.01"), "chart_responses")
+    bars = S.latest_bars(responses)
+    S.merge_history(spark, bars, f"{work}/h", f"{work}/st")
+    first = _rows(S.read_history(spark, f"{work}/h"))
+    S.merge_history(spark, bars, f"{work}/h", f"{work}/st")
+    assert_same_rows(_rows(S.read_history(spark, f"{work}/h")), first)
