@@ -268,16 +268,35 @@ def latest_docs(responses: DataFrame) -> DataFrame:
 
 
 def watchlist_coverage(watchlist: DataFrame, responses: DataFrame) -> DataFrame:
-    """Requests and usable documents per active watchlist symbol."""
+    """Requests and usable documents per active watchlist symbol.
+
+    Each response is read once and yields two observations: a request under
+    its normalised requested symbol, and (with a document) a document under
+    the document's own symbol; one aggregation counts both.  The watchlist
+    side is small and fixed in size.
+    """
     d = with_docs(responses)
-    requests = d.groupBy(normalized_symbol(F.col("symbol")).alias("symbol")).agg(F.count(F.lit(1)).alias("n_requests"))
-    docs = (
-        d.where(F.col("__doc").isNotNull())
-        .groupBy(doc_symbol(F.col("__doc")).alias("symbol"))
-        .agg(F.count(F.lit(1)).alias("n_docs"), F.max("requested_at").alias("last_doc_at"))
+    seen = d.select(
+        F.inline(
+            F.array(
+                F.struct(normalized_symbol(F.col("symbol")).alias("symbol"), F.lit(True).alias("request"), F.lit(None).cast("timestamp").alias("doc_at")),
+                F.struct(
+                    doc_symbol(F.col("__doc")).alias("symbol"),
+                    F.lit(False).alias("request"),
+                    F.when(F.col("__doc").isNotNull(), F.col("requested_at")).alias("doc_at"),
+                ),
+            )
+        )
+    )
+    # Drop the document observation of responses without a usable document.
+    seen = seen.where(F.col("request") | (F.col("doc_at").isNotNull() & F.col("symbol").isNotNull()))
+    per_symbol = seen.groupBy("symbol").agg(
+        F.count_if("request").alias("n_requests"),
+        F.count_if(~F.col("request")).alias("n_docs"),
+        F.max("doc_at").alias("last_doc_at"),
     )
     active = watchlist.where(F.col("active")).select("symbol")
-    out = active.join(requests, "symbol", "left").join(docs, "symbol", "left")
+    out = active.join(per_symbol, "symbol", "left")
     return out.select(
         "symbol",
         F.coalesce(F.col("n_requests"), F.lit(0)).alias("n_requests"),
