@@ -226,8 +226,8 @@ def run_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich contracts and replace the staged enriched dataset; return the staged copy."""
     contracts, customers = _tables(spark, folder, "contracts", "customers")
     lake = run_dir(spark, "lake")
-    write_parquet(enrich_contracts(contracts, customers, AS_OF), f"{lake}/JOIN_TABLES")
-    return read_parquet(spark, f"{lake}/JOIN_TABLES")
+    write_parquet(enrich_contracts(contracts, customers, AS_OF), f"{lake}/contracts_enriched")
+    return read_parquet(spark, f"{lake}/contracts_enriched")
 
 
 def run_enrich_keep_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,7 +353,7 @@ def run_partition_profile(spark: SparkSession, folder: str) -> DataFrame:
 def run_write_n_files(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Write the enrichment as ``n`` files; report the data files and rows found."""
     contracts, customers = _tables(spark, folder, "contracts", "customers")
-    path = f"{run_dir(spark, 'lake')}/JOIN_TABLES"
+    path = f"{run_dir(spark, 'lake')}/contracts_enriched"
     write_n_files(enrich_contracts(contracts, customers, AS_OF), path, n)
     files = file_manifest(spark, path, ".parquet").select(F.lit(1).alias("f"), F.lit(0).alias("r"))
     rows = read_parquet(spark, path).select(F.lit(0).alias("f"), F.lit(1).alias("r"))

@@ -27,12 +27,12 @@ SCHEMA = T.StructType(
 
 
 def test_split_read_options():
-    opts = read_options(CONN, "EBA_CONTRACT", Split("CUSTID", 1_000_000_000, 3_000_000_000, 8))
+    opts = read_options(CONN, "CORE_CONTRACTS", Split("CUSTID", 1_000_000_000, 3_000_000_000, 8))
     assert opts["partitionColumn"] == "CUSTID" and opts["numPartitions"] == "8"
     assert (opts["lowerBound"], opts["upperBound"]) == ("1000000000", "3000000000")
-    assert opts["dbtable"] == "EBA_CONTRACT" and opts["driver"] == "oracle.jdbc.OracleDriver"
+    assert opts["dbtable"] == "CORE_CONTRACTS" and opts["driver"] == "oracle.jdbc.OracleDriver"
     assert opts["preferTimestampNTZ"] == "true"
-    assert "partitionColumn" not in read_options(CONN, "EBA_CONTRACT")
+    assert "partitionColumn" not in read_options(CONN, "CORE_CONTRACTS")
 
 
 def test_write_options():

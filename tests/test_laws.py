@@ -73,7 +73,7 @@ def test_quarantine_holds_unfit_rows(spark):
     wh = LakeWarehouse(spark, run_dir(spark, "warehouse"))
     loaded = loads.load_contracts(spark, read_source_table(spark, folder, "contracts"), read_source_table(spark, folder, "customers"), lake, wh, "append")
     bad = read_parquet(spark, f"{lake}/quarantine")
-    staged = read_parquet(spark, f"{lake}/JOIN_TABLES")
+    staged = read_parquet(spark, f"{lake}/contracts_enriched")
     assert bad.count() > 0 and set(r.rule for r in bad.select("rule").distinct().collect()) <= {"FULLNAME_too_long", "USERMODIFY_too_long", "AMOUNT_too_many_digits"}
     assert loaded.count() + bad.select(*staged.columns).distinct().count() >= staged.count()
 
