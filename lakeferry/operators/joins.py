@@ -73,8 +73,11 @@ def left_join(
         .withColumn(SALT, F.when(F.col(BUCKETS).isNotNull(), F.pmod(row_hash, F.col(BUCKETS))).otherwise(F.lit(0)))
         .drop(HOT_KEY, BUCKETS)
     )
+    # The same null-safe lookup on both sides keeps the two uses of ``hot``
+    # identical, so Spark computes the hot keys once and reuses the exchange.
+    # (Right rows with a null key never match in the final join either way.)
     salted_right = (
-        right.join(hot, F.col(on) == F.col(HOT_KEY), "left")
+        right.join(hot, F.col(on).eqNullSafe(F.col(HOT_KEY)), "left")
         .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(BUCKETS), F.lit(1)) - 1)))
         .drop(HOT_KEY, BUCKETS)
     )
