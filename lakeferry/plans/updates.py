@@ -21,6 +21,7 @@ from lakeferry.operators.merge import latest_per_key, unique_winner_per_key, ups
 from lakeferry.plans.contracts import AS_OF, CONTRACT_COLUMNS, enrich_contracts
 from lakeferry.session import run_dir
 from lakeferry.sinks.files import write_parquet, write_partitioned
+from lakeferry.sinks.tables import save_bucketed
 from lakeferry.sources.files import read_parquet, read_source_table
 
 VALUE_COLUMNS = ["CUSTID", "BRID", "CUSTTYPE", "STATUS", "AMOUNT", "CREATEDATE"]
@@ -43,6 +44,18 @@ def apply_updates(contracts: DataFrame, updates: DataFrame) -> DataFrame:
     return upsert(contracts.select(*CONTRACT_COLUMNS), winners, ["CONTRACTNO"])
 
 
+def apply_updates_bucketed(spark: SparkSession, table: str, updates: DataFrame, new_table: str, path: str, buckets: int) -> DataFrame:
+    """Merge change extracts into a catalog table bucketed by ``CONTRACTNO``.
+
+    The table's rows are matched against the winners bucket by bucket, so the
+    large side is read in place and only the winners are shuffled.  The merge
+    is written as ``new_table`` (a table cannot be overwritten while it is
+    read), bucketed the same way for the next run.
+    """
+    merged = apply_updates(spark.table(table), updates)
+    return save_bucketed(merged, new_table, "CONTRACTNO", buckets, path)
+
+
 def run_apply_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change extracts into a staged copy of contracts, written to a new version."""
     contracts = read_source_table(spark, folder, "contracts")

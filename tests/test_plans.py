@@ -64,3 +64,31 @@ def test_day_partitions_are_pruned(spark):
 def test_no_python_in_plans(spark, job):
     text = plan(job(spark, data_dir("sf0.001")))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_bucketed_merge_reads_the_target_in_place(spark):
+    import uuid
+
+    from lakeferry.plans import updates as U
+    from lakeferry.sinks.tables import bucket_count, save_bucketed
+
+    folder = data_dir("sf0.01")
+    contracts = read_source_table(spark, folder, "contracts")
+    changes = read_source_table(spark, folder, "contract_updates")
+    work = run_dir(spark, "bucketed")
+    name = f"contracts_{uuid.uuid4().hex[:8]}"
+    save_bucketed(contracts, name, "CONTRACTNO", 8, f"{work}/v1")
+    assert bucket_count(spark, name) == 8
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = U.upsert(spark.table(name), U.winning_updates(changes.where(F.col("CONTRACTNO").isNotNull()), [("UPDATED_AT", "ts"), ("BATCH_ID", "num")]), ["CONTRACTNO"])
+        text = plan(merged)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    tree = text.split("\n\n")[0]
+    # The target's scan feeds the anti-join directly: no exchange between them.
+    between = tree.split("SortMergeJoin LeftAnti")[1].split("Scan parquet spark_catalog.default." + name)[0]
+    assert "Exchange" not in between
+    assert "Bucketed: true" in text
+    out = U.apply_updates_bucketed(spark, name, changes, f"{name}_v2", f"{work}/v2", 8)
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in U.apply_updates(contracts, changes).collect())
