@@ -64,7 +64,8 @@ class LakeWarehouse:
         return stored
 
     def append(self, table: str, df: DataFrame) -> None:
-        stored = self.create_if_missing(table, df.schema)
+        """Append rows; a missing table is created by this write with the typed schema."""
+        stored = self.schema(table) or warehouse_schema(df.schema)
         _aligned(df, stored).write.mode("append").parquet(self.path(table))
 
     def replace(self, table: str, df: DataFrame, typed: bool = True) -> None:
