@@ -54,3 +54,41 @@ def test_latest_per_key_matches_sorting(spark, rows):
         if row[0] not in want or rank(row) > rank(want[row[0]]):
             want[row[0]] = row
     assert got == {k: v[1:] for k, v in want.items()}
+
+
+NUMBER = st.one_of(st.none(), st.integers(0, 10**6), st.floats(0, 1000, allow_nan=False).map(lambda v: round(v, 3)), st.just("x"))
+ARRAY = st.one_of(st.none(), st.lists(NUMBER, max_size=4))
+BLOCK = st.one_of(st.none(), st.dictionaries(st.sampled_from(["close", "high", "low", "open", "volume"]), ARRAY, max_size=5))
+DOC = st.fixed_dictionaries(
+    {"meta": st.fixed_dictionaries({"symbol": st.one_of(st.just("AAA"), st.just("b"), st.none(), st.just(3))})},
+    optional={
+        "timestamp": st.one_of(st.none(), st.lists(st.one_of(st.none(), st.integers(1_600_000_000, 1_700_000_000)), max_size=4)),
+        "indicators": st.fixed_dictionaries({}, optional={"quote": st.one_of(st.none(), st.lists(BLOCK, max_size=2))}),
+    },
+)
+ENVELOPE = st.one_of(
+    DOC.map(lambda d: {"chart": {"result": [d], "error": None}}),
+    st.just({"chart": {"result": None, "error": {"code": "Not Found"}}}),
+    st.just({"chart": {"result": []}}),
+)
+
+
+@SETTINGS
+@given(envelopes=st.lists(ENVELOPE, min_size=1, max_size=4))
+def test_flatten_matches_plain_reading(spark, envelopes):
+    import json
+
+    from lakeferry.plans import prices
+    from tests import chart_reference as R
+    from tests.helpers import assert_same_rows
+
+    # Made-up responses for the test.
+    rows = [(i, "AAA", json.dumps(e)) for i, e in enumerate(envelopes)]
+    responses = spark.createDataFrame(rows, "response_id bigint, symbol string, body string")
+    expected = []
+    for i, _, body in rows:
+        doc = R.doc_of(body)
+        if doc is not None:
+            expected += [(i, R.symbol_of(doc), *b[1:]) for b in R.bars(doc)]
+    got = [tuple(r) for r in prices.flatten_responses(responses).collect()]
+    assert_same_rows(got, expected)
