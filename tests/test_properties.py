@@ -92,3 +92,38 @@ def test_flatten_matches_plain_reading(spark, envelopes):
             expected += [(i, R.symbol_of(doc), *b[1:]) for b in R.bars(doc)]
     got = [tuple(r) for r in prices.flatten_responses(responses).collect()]
     assert_same_rows(got, expected)
+
+
+CHANGES = st.lists(
+    st.tuples(st.integers(1, 3), st.one_of(st.none(), st.integers(0, 2)), st.integers(1, 2), st.sampled_from(["a", "b"])),
+    min_size=1,
+    max_size=12,
+)
+
+
+@SETTINGS
+@given(rows=CHANGES)
+def test_unique_winner_matches_brute_force(spark, rows):
+    import pytest
+
+    from lakeferry.operators.merge import unique_winner_per_key
+
+    df = spark.createDataFrame(rows, "k bigint, t int, b int, v string")
+    order = [("t", "num"), ("b", "num")]
+
+    def rank(row):
+        return ((row[1] is not None, row[1]), (row[2] is not None, row[2]))
+
+    top = {}
+    for row in set(rows):
+        best = top.get(row[0])
+        if best is None or rank(row) > rank(best[0]):
+            top[row[0]] = [row]
+        elif rank(row) == rank(best[0]):
+            best.append(row)
+    if any(len(v) > 1 for v in top.values()):
+        with pytest.raises(Exception, match="tie"):
+            unique_winner_per_key(df, "k", order, ["v"]).collect()
+    else:
+        got = {r.k: (r.t, r.b, r.v) for r in unique_winner_per_key(df, "k", order, ["v"]).collect()}
+        assert got == {k: v[0][1:] for k, v in top.items()}
