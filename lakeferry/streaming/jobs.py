@@ -63,7 +63,12 @@ def stream_enrich(contracts: DataFrame, customers: DataFrame, sink: str, checkpo
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_enriched_batch(batch, batch_id, customers, sink, as_of, hot_rows)
+        # The hot-key count and the join both read the micro-batch.
+        batch.persist()
+        try:
+            write_enriched_batch(batch, batch_id, customers, sink, as_of, hot_rows)
+        finally:
+            batch.unpersist()
 
     _run(contracts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
