@@ -154,3 +154,18 @@ def test_price_history_ignores_older_responses(spark):
     newest = responses.agg(F.max("requested_at")).first()[0]
     older = responses.where(F.col("requested_at") < newest)
     assert _bag(prices.merged_history(responses.unionByName(older))) == full
+
+
+def test_file_manifest_skips_markers_checksums_and_attempts(spark):
+    import os
+
+    path = f"{run_dir(spark, 'manifest')}/t"
+    write_n_files(spark.range(30), path, 2)
+    # A leftover attempt of an unfinished write, made up for the test.
+    os.makedirs(f"{path}/_temporary/0", exist_ok=True)
+    with open(f"{path}/_temporary/0/part-9.parquet", "w") as fh:
+        fh.write("partial")
+    names = [os.path.basename(r.path) for r in file_manifest(spark, path, ".parquet").collect()]
+    assert len(names) == 2 and all(n.startswith("part-") and n.endswith(".parquet") for n in names)
+    everything = [os.path.basename(r.path) for r in file_manifest(spark, path).collect()]
+    assert not any(n.startswith(("_", ".")) for n in everything)
