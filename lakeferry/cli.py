@@ -82,6 +82,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="lakeferry", description="Run one lakeferry job and store its result as Parquet.")
     parser.add_argument("job", nargs="?", choices=sorted(JOBS), help="job name")
     parser.add_argument("tables", nargs="?", help="folder holding the source tables")

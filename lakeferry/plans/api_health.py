@@ -30,11 +30,13 @@ def api_ok(payloads: DataFrame) -> DataFrame:
 
 
 def country_ok_rows(payloads: DataFrame) -> DataFrame:
+    """Checks passing the geolocation test, with the country as written."""
     t = with_tests(payloads).where("country_ok")
     return t.select("payload_id", "api", "checked_at", J.string_value(F.col("__json"), "$.country").alias("country"))
 
 
 def finance_ok_rows(payloads: DataFrame) -> DataFrame:
+    """Checks passing the quote-health test."""
     return with_tests(payloads).where("finance_ok").select("payload_id", "api", "checked_at")
 
 
@@ -78,20 +80,25 @@ def _payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_country_ok(spark: SparkSession, folder: str) -> DataFrame:
+    """Geolocation checks whose body names a non-empty country, with that country."""
     return country_ok_rows(_payloads(spark, folder))
 
 
 def run_finance_ok(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote health checks whose finance.result is an explicit JSON null (the ready signal)."""
     return finance_ok_rows(_payloads(spark, folder))
 
 
 def run_geo_choice_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour, the geolocation endpoints that answered usefully and the one to route to."""
     return geo_choice_hourly(_payloads(spark, folder))
 
 
 def run_quote_ready_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, how often the quote endpoint was ready and when it first was."""
     return quote_ready_daily(_payloads(spark, folder))
 
 
 def run_json_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Health-check bodies per endpoint by shape: missing, empty, unparsable, object or other JSON."""
     return json_shapes(_payloads(spark, folder))

@@ -237,6 +237,7 @@ def run_enrich_keep_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_dedup_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One customer row per CUSTID, the most recently modified, so joins cannot multiply contracts."""
     (customers,) = _tables(spark, folder, "customers")
     return dedup_customers(customers)
 
@@ -248,51 +249,61 @@ def run_enrich_dedup_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids held by more than one row, which would multiply contracts in the join."""
     (customers,) = _tables(spark, folder, "customers")
     return duplicate_customer_ids(customers)
 
 
 def run_enrich_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Contracts by how many customers their id matches, with the rows each class adds to the enrichment."""
     contracts, customers = _tables(spark, folder, "contracts", "customers")
     return enrich_fanout(contracts, customers)
 
 
 def run_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract count and summed amount per customer id (null ids form one group)."""
     (contracts,) = _tables(spark, folder, "contracts")
     return customer_totals(contracts)
 
 
 def run_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customer ids with the largest total contract amount."""
     (contracts,) = _tables(spark, folder, "contracts")
     return top_customers(contracts)
 
 
 def run_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract count, null amounts and summed amount per local creation day."""
     (contracts,) = _tables(spark, folder, "contracts")
     return daily_totals(contracts)
 
 
 def run_monthly_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers with contracts created in each local month."""
     (contracts,) = _tables(spark, folder, "contracts")
     return monthly_distinct_customers(contracts)
 
 
 def run_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the amount per customer type."""
     (contracts,) = _tables(spark, folder, "contracts")
     return amount_quantiles(contracts)
 
 
 def run_two_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Contracts and amount per two-hour local interval, for intraday load monitoring."""
     (contracts,) = _tables(spark, folder, "contracts")
     return two_hour_counts(contracts)
 
 
 def run_two_hour_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contract tagged with the two-hour local interval holding its creation time."""
     (contracts,) = _tables(spark, folder, "contracts")
     return assign_fixed_intervals(contracts, "CREATEDATE", TWO_HOURS).select("CONTRACTNO", "interval_start", "interval_end")
 
 
 def run_daily_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contract tagged with its half-open local daily run interval."""
     (contracts,) = _tables(spark, folder, "contracts")
     return assign_daily_intervals(contracts, "CREATEDATE").select("CONTRACTNO", "CREATEDATE", "interval_start", "interval_end")
 
@@ -322,6 +333,7 @@ def run_extract_stage(spark: SparkSession, folder: str, lake: str | None = None)
 
 
 def run_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first twenty contracts in contract-number order, values untruncated."""
     (contracts,) = _tables(spark, folder, "contracts")
     return preview(contracts, 20, ["CONTRACTNO"])
 
@@ -335,11 +347,13 @@ def run_legacy_timestamp_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_contract_rows_union(spark: SparkSession, folder: str) -> DataFrame:
+    """The base extract and the change extracts as one bag of rows, tagged by source."""
     contracts, updates = _tables(spark, folder, "contracts", "contract_updates")
     return contract_rows(contracts, updates)
 
 
 def run_late_update_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per change extract, rows whose change time lies before the extract's own day."""
     (updates,) = _tables(spark, folder, "contract_updates")
     return late_update_rows(updates)
 

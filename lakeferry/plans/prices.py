@@ -313,54 +313,67 @@ def _responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_unwrap(spark: SparkSession, folder: str) -> DataFrame:
+    """The first chart document of every response with its symbol; bad bodies give nulls."""
     return unwrap(_responses(spark, folder))
 
 
 def run_meta_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart documents' meta fields as flat columns."""
     return meta_fields(_responses(spark, folder))
 
 
 def run_response_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch outcomes per requested symbol: no body, not JSON, no result or a document."""
     return response_outcomes(_responses(spark, folder))
 
 
 def run_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """Every response's price arrays as one row per trading day and quote block."""
     return flatten_responses(_responses(spark, folder))
 
 
 def run_block_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Array lengths of every quote block, to find ragged or incomplete documents."""
     return block_lengths(_responses(spark, folder))
 
 
 def run_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One price bar per symbol and day from the newest fetch."""
     return merged_history(_responses(spark, folder))
 
 
 def run_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Close-to-close return per symbol over the merged history."""
     return daily_returns(merged_history(_responses(spark, folder)))
 
 
 def run_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty-bar trailing mean of the close per symbol over the merged history."""
     return moving_average(merged_history(_responses(spark, folder)))
 
 
 def run_symbol_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: span, extremes and latest close of the merged history."""
     return symbol_range(merged_history(_responses(spark, folder)))
 
 
 def run_monthly_ohlc(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly open, high, low, close and volume per symbol from the merged history."""
     return monthly_ohlc(merged_history(_responses(spark, folder)))
 
 
 def run_volume_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median daily volume per symbol over the merged history."""
     return volume_median(merged_history(_responses(spark, folder)))
 
 
 def run_bar_date_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bar timestamp with its date in UTC and in local time."""
     return bar_date_labels(_responses(spark, folder))
 
 
 def run_watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and usable documents per active watchlist symbol."""
     return watchlist_coverage(read_source_table(spark, folder, "watchlist"), _responses(spark, folder))
 
 

@@ -18,4 +18,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of all reference SQL files."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

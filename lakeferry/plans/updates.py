@@ -118,6 +118,7 @@ def replay_updates(spark: SparkSession, contracts: DataFrame, updates: DataFrame
 
 
 def run_replay_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Contracts after applying the change extracts batch by batch, resumably."""
     contracts = read_source_table(spark, folder, "contracts")
     updates = read_source_table(spark, folder, "contract_updates")
     work = run_dir(spark, "contracts_replay")

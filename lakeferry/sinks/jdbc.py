@@ -13,6 +13,7 @@ from lakeferry.sources.jdbc import JdbcConnection
 
 
 def write_options(conn: JdbcConnection, table: str, batchsize: int = 10_000, num_partitions: int | None = None) -> dict[str, str]:
+    """Writer options for one table; separate so they can be checked offline."""
     opts = {**conn.options(), "dbtable": table, "batchsize": str(batchsize)}
     if num_partitions:
         opts["numPartitions"] = str(num_partitions)

@@ -74,6 +74,7 @@ def stream_enrich(contracts: DataFrame, customers: DataFrame, sink: str, checkpo
 
 
 def read_enriched_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """The enriched rows in the sink, without the micro-batch partition column."""
     return spark.read.parquet(sink).drop("batch_id")
 
 
@@ -172,6 +173,7 @@ def stream_price_history(spark: SparkSession, responses: DataFrame, table: str,
 
 
 def run_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Contracts read as a stream, enriched and appended to a restartable sink."""
     work = run_dir(spark, "stream_enrich")
     contracts = read_table_stream(spark, folder, "contracts")
     stream_enrich(contracts, read_source_table(spark, folder, "customers"), f"{work}/sink", f"{work}/checkpoint")
@@ -179,18 +181,21 @@ def run_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running contract totals per local day over contracts read as a stream."""
     work = run_dir(spark, "stream_daily_totals")
     stream_daily_totals(read_table_stream(spark, folder, "contracts"), f"{work}/totals", f"{work}/checkpoint")
     return read_parquet(spark, f"{work}/totals")
 
 
 def run_stream_api_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly check and success counts per endpoint over health checks read as a stream."""
     work = run_dir(spark, "stream_api_health")
     stream_api_health(read_table_stream(spark, folder, "api_payloads"), f"{work}/health", f"{work}/checkpoint")
     return read_parquet(spark, f"{work}/health")
 
 
 def run_stream_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged price history maintained from chart responses read as a stream."""
     work = run_dir(spark, "stream_prices")
     stream_price_history(spark, read_table_stream(spark, folder, "chart_responses"), f"{work}/history", f"{work}/checkpoint")
     return read_history(spark, f"{work}/history")
