@@ -159,10 +159,14 @@ def train(
         .where(F.coalesce(F.length("text"), F.lit(0)) <= max_chars)
         .join(F.broadcast(sample), F.col("doc_id") == F.col("rated_id"))  # at most max_rows rows
         .select("doc_id", "rated_grade", _feature_arrays("text").alias("features"))
-        .toPandas()
-        .sort_values(["doc_id", "rated_grade"], kind="stable")
+        .toArrow()
+        .sort_by([("doc_id", "ascending"), ("rated_grade", "ascending")])
+        .combine_chunks()
     )
-    return fit_ordinal([np.asarray(f, np.int64) for f in rows["features"]], rows["rated_grade"].to_numpy(int), n_grades)
+    lists = rows["features"].combine_chunks()
+    hashes, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    features = [hashes[a:b] for a, b in zip(ends[:-1], ends[1:])]
+    return fit_ordinal(features, rows["rated_grade"].to_numpy().astype(int), n_grades)
 
 
 _memo: dict[str, tuple[int, ...]] = {}
