@@ -16,19 +16,23 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.sources.files import read_source_table
 
-# Words whose ids one Python worker remembers before it starts afresh.
+# Words whose ids one Python worker remembers before it starts afresh, and documents it returns at once.
 MEMO_WORDS = 400_000
+ROWS_AT_ONCE = 500
 SPACE = "▁"
-# No piece goes on past the end of a word or holds a line feed, so words can be segmented one by one.
-WORD = re.compile(" *[^ \n]+| +|\n")
+# Pieces consist of spaces followed by letters only or other signs only, and hold no
+# line feed.  So runs of either kind can be segmented one by one.
+LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+WORD = re.compile(f" *[{LATIN}]+| *[^ \n{LATIN}]+| +|\n")
+MIXED = re.compile(f"[^ ] |\n|[{LATIN}][^{LATIN}]|[^ {LATIN}][{LATIN}]")
 PLACE_BITS = 40
 PLACE_MASK = (1 << PLACE_BITS) - 1
 
@@ -45,8 +49,8 @@ class MergeModel:
         rank = {score: k for k, score in enumerate(by_score)}
         self.ranks = {piece: rank[model.get_score(i)] for piece, i in self.ids.items()}
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
-        if len(self.bytes) != 256 or any(re.search("[^ ] |\n", piece) for piece in self.ids):
-            raise ValueError("the model needs byte pieces, and none of its pieces may go past the end of a word or line")
+        if len(self.bytes) != 256 or any(map(MIXED.search, self.ids)):
+            raise ValueError("the model needs byte pieces, and no piece may go past the end of a word")
         self.surface = [b""] * model.vocab_size()
         for piece, i in self.ids.items():
             self.surface[i] = piece.encode()
@@ -112,33 +116,40 @@ def encode_text(text: str | None, path: str, dropout: float, key: int) -> np.nda
     return np.frombuffer(b"".join(ids), np.int32)
 
 
-def encoded(text: Column, key: Column, path: str, dropout: float) -> Column:
-    """A struct of ``ids`` and ``decoded``, the text those ids decode to."""
-
-    @F.pandas_udf("ids array<int>, decoded string")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, keys in batches:
-            ids = [encode_text(t, path, dropout, int(k)) for t, k in zip(texts, keys)]
-            model, _ = _loaded(path, dropout)
-            yield pd.DataFrame({"ids": ids, "decoded": [model.decode(x) for x in ids]})
-
-    return encode(text, key)
+def _segment_batches(batches: Iterator[pa.RecordBatch], path: str, dropout: float) -> Iterator[pa.RecordBatch]:
+    for large in batches:
+        for start in range(0, large.num_rows, ROWS_AT_ONCE):
+            batch = large.slice(start, ROWS_AT_ONCE)
+            texts, keys = batch["text"].to_pylist(), batch["key"].to_pylist()
+            ids = [encode_text(t, path, dropout, k) for t, k in zip(texts, keys)]
+            decode = _loaded(path, dropout)[0].decode
+            lengths = np.array([len(x) for x in ids], np.int32)
+            columns = {
+                "doc_id": batch["doc_id"],
+                "ids": pa.ListArray.from_arrays(np.append(np.int32(0), np.cumsum(lengths, dtype=np.int32)), np.concatenate(ids)),
+                "n_tokens": lengths,
+                "decoded": pa.array([decode(x) for x in ids], pa.string()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def segment_documents(
-    docs: DataFrame, model_file: str, *, dropout: float = 0.1, seed: int = 0, streams: int = 2
+    docs: DataFrame, model_file: str, *, dropout: float = 0.1, seed: int = 0, streams: int = 1
 ) -> DataFrame:
     """``(doc_id, ids, n_tokens, decoded)`` for every document.
 
     ``model_file`` must be readable under the same path on every executor.
-    Documents are dealt by ``doc_id`` to ``streams`` keys, so a word has up to as many
-    segmentations under one seed.  ``decoded`` is the text read back from the ids and
+    Documents are dealt by ``doc_id`` to ``streams`` keys, and a word has one segmentation
+    under each: change ``seed`` from epoch to epoch, or take more streams, which cost
+    as much more time.  ``decoded`` is the text read back from the ids and
     equals the input.  Null and empty texts have no ids and an empty ``decoded``; a
     repeated row gives the same ids; other columns are ignored.
     """
     key = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(streams)) + seed * streams
-    both = docs.select("doc_id", encoded(F.col("text"), key, model_file, dropout).alias("e"))
-    return both.select("doc_id", "e.ids", F.size("e.ids").alias("n_tokens"), "e.decoded")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", key.alias("key")).mapInArrow(
+        lambda batches: _segment_batches(batches, model_file, dropout),
+        "doc_id long, ids array<int>, n_tokens int, decoded string",
+    )
 
 
 def run_segmentations(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
