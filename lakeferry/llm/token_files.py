@@ -30,7 +30,7 @@ from lakeferry.session import run_dir
 from lakeferry.sources.files import read_source_table
 
 # Words whose ids one Python worker remembers before it starts afresh, and texts split at once.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 800_000
 TEXTS_AT_ONCE = 100
 # Unicode white space, and Latin letters with their accented forms.
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -51,34 +51,36 @@ def _loaded(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return tokenizer, {}
 
 
-def _encode_words(words: list[str], tokenizer: Tokenizer) -> Iterator[bytes]:
-    """The ids of each word; one call for all of them, told apart by the line feeds between them."""
-    feed = tokenizer.encode("\n", add_special_tokens=False).ids
+def _encode_words(words: list[str], tokenizer: Tokenizer, kind: str) -> dict[str, bytes]:
+    """The ids of each word; one call for nearly all, told apart by the line feeds between them."""
     lines = [w for w in words if not w[-1].isspace()]
-    ids = np.array(tokenizer.encode("\n".join(lines), add_special_tokens=False).ids, "<u4")
-    ends = np.append(np.flatnonzero(ids == feed[0]), len(ids))
-    plain = dict(zip(lines, (ids[a:b].tobytes() for a, b in zip(np.append(0, ends[:-1] + 1), ends))))
-    for word in words:
-        own = plain.get(word)
-        yield np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() if own is None else own
+    feed = tokenizer.encode("\n", add_special_tokens=False).ids[0]
+    ids = np.array(tokenizer.encode_batch_fast(["\n".join(lines)], add_special_tokens=False)[0].ids, kind)
+    ends = np.append(np.flatnonzero(ids == feed), len(ids))
+    data, size = ids.tobytes(), ids.itemsize
+    found = {w: data[a:b] for w, a, b in zip(lines, np.append(0, (ends[:-1] + 1) * size).tolist(), (ends * size).tolist())}
+    for word in set(words).difference(lines):
+        found[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, kind).tobytes()
+    return found
 
 
 def encode_texts(texts: list[str | None], path: str, end_id: int) -> list[np.ndarray]:
-    """The ids of whole texts, each with ``end_id`` after it.
+    """The ids of whole texts, each with ``end_id`` after it, two bytes each if that is enough.
 
     Every distinct word goes through the tokenizer once; a text's ids are those of
     its words in a row.
     """
     tokenizer, memo = _loaded(path)
-    end = np.array([end_id], "<u4").tobytes()
+    kind = "<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "<u4"
+    end = np.array([end_id], kind).tobytes()
     out = []
     for start in range(0, len(texts), TEXTS_AT_ONCE):
         split = [WORD.findall(t) if t else [] for t in texts[start : start + TEXTS_AT_ONCE]]
         if len(memo) >= MEMO_WORDS:
             memo.clear()
-        new = list({w for words in split for w in words if w not in memo})
-        memo.update(zip(new, _encode_words(new, tokenizer)))
-        out += [np.frombuffer(b"".join([*map(memo.__getitem__, words), end]), "<u4") for words in split]
+        if new := [w for w in set().union(*split) if w not in memo]:
+            memo.update(_encode_words(new, tokenizer, kind))
+        out += [np.frombuffer(b"".join([*map(memo.__getitem__, words), end]), kind) for words in split]
     return out
 
 
@@ -104,8 +106,8 @@ def unpack(control: bytes, codes: bytes, n: int) -> np.ndarray:
 def _id_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(1, np.int64)
     for batch in batches:
-        for ids in batch["ids"]:
-            found = np.bincount(np.frombuffer(ids, "<u4"))
+        for width, ids in zip(batch["width"], batch["ids"]):
+            found = np.bincount(np.frombuffer(ids, f"<u{width}"))
             if len(found) > len(total):
                 total = np.pad(total, (0, len(found) - len(total)))
             total[: len(found)] += found
@@ -122,12 +124,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int
     """
     spark = docs.sparkSession
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids.tobytes() for ids in encode_texts(list(texts), tokenizer_file, end_id)])
+    @F.pandas_udf("width int, ids binary")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        ids = encode_texts(list(texts), tokenizer_file, end_id)
+        return pd.DataFrame({"width": [x.itemsize for x in ids], "ids": [x.tobytes() for x in ids]})
 
-    encoded = staged(docs.select("doc_id", encode("text").alias("ids")), "token-ids")
-    counts = encoded.select("ids").mapInPandas(_id_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    encoded = staged(docs.select("doc_id", encode("text").alias("e")).select("doc_id", "e.*"), "token-ids")
+    counts = encoded.drop("doc_id").mapInPandas(_id_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # As many rows as the vocabulary has ids at most.
     by_rank = [r.id for r in counts.orderBy(F.desc("n"), "id").select("id").collect()]
     spark.createDataFrame(list(enumerate(by_rank)), "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
@@ -137,7 +140,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         segment, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.frombuffer(x, "<u4") for x in batch["ids"]]
+            ids = [np.frombuffer(x, f"<u{width}") for width, x in zip(batch["width"], batch["ids"])]
             packed = [pack(rank_of[x]) for x in ids]
             n = np.array([len(x) for x in ids], np.int64)
             yield pd.DataFrame(
