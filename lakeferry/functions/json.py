@@ -15,19 +15,28 @@ from pyspark.sql import functions as F
 # Objects with a repeated key are still JSON (the last value wins, as in most
 # parsers); Spark's VARIANT parser rejects them unless this is set.
 ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+LONG_BODY = 20_000_000
+# What ``schema_of_variant`` says of numbers, and of lists that hold numbers and nulls only.
+NUMBER = r"^(BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+NUMBERS = r"^ARRAY<(VOID|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
 
 
 def parse(body: Column | str) -> Column:
     """The body as VARIANT, or null when it is null or not exactly one JSON value.
 
-    ``try_parse_json`` alone accepts text after the first value (``{} x``).
-    Parsing ``[body]`` instead makes the parser reject anything but a list of
-    values, and requiring that list to hold one element rejects ``1, 2``; the
-    element is the value, so each body is still parsed once.
+    The parser alone accepts text after the first value (``{} x``).  So it gets a
+    list of the body and a mark made from the body's hash: only if the list holds
+    just these two was the body one value.  Each body is parsed once.
     """
     text = F.col(body) if isinstance(body, str) else body
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.variant_get(wrapped, "$[1]", "variant").isNull(), F.variant_get(wrapped, "$[0]", "variant"))
+    mark = F.hex(F.xxhash64(text))
+    pair = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+    # The plain parser refuses strings of over 20 million characters; the general
+    # reader takes them, but not objects with repeated keys.
+    long = F.from_json(pair, "variant", {"maxStringLen": str(2**31 - 1)})
+    parsed = F.when(F.length(text) < LONG_BODY, F.try_parse_json(pair)).otherwise(long)
+    whole = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(mark) & F.variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def with_parsed(df: DataFrame, body: str, name: str) -> DataFrame:
@@ -74,6 +83,17 @@ def string_value(v: Column, path: str) -> Column:
     return F.when(is_string(sub), F.variant_get(sub, "$", "string"))
 
 
+def number_value(v: Column, path: str, kind: str = "double") -> Column:
+    """The value at ``path`` when it is a JSON number, else null."""
+    return F.when(F.schema_of_variant(field(v, path)).rlike(NUMBER), F.try_variant_get(v, path, kind))
+
+
+def number_array(v: Column, path: str, kind: str) -> Column:
+    """The list at ``path`` with null for every element that isn't a JSON number."""
+    checked = F.transform(F.try_variant_get(v, path, "array<variant>"), lambda x: number_value(x, "$", kind))
+    return F.when(F.schema_of_variant(field(v, path)).rlike(NUMBERS), F.try_variant_get(v, path, f"array<{kind}>")).otherwise(checked)
+
+
 def country_ok(v: Column) -> Column:
     """The geolocation test: top-level key ``country`` holds a non-empty string.
 

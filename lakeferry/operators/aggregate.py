@@ -33,15 +33,6 @@ def partition_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def with_file_count(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
-    """Set the number of partitions, hence output files.
-
-    ``shuffle=True`` spreads rows evenly (round-robin); ``False`` merges
-    existing partitions without a shuffle and can only reduce their number.
-    """
-    return df.repartition(n) if shuffle else df.coalesce(n)
-
-
 def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows, in ``order_by`` order when given.
 

@@ -47,7 +47,6 @@ def left_join(
     right: DataFrame,
     on: str,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
-    allow_clashes: bool = False,
 ) -> DataFrame:
     """Left outer equi-join on one key column, output ``on, left..., right...``.
 
@@ -57,11 +56,11 @@ def left_join(
     hash alike -- is spread over ``ceil(rows / hot_rows)`` salt buckets by a
     hash of the whole row (deterministic, so a retried task rebuilds the same
     buckets), and the right rows of a hot key are copied into each bucket.
-    The result is the same bag of rows either way.  Name clashes raise unless
-    ``allow_clashes``, since clashing columns cannot be selected or written.
+    The result is the same bag of rows either way.  Name clashes raise, since
+    clashing columns cannot be selected or written.
     """
     clashes = clashing_columns(left, right, on)
-    if clashes and not allow_clashes:
+    if clashes:
         raise ValueError(f"columns on both sides of the join: {clashes}; drop or rename them first")
     if hot_rows is None:
         return left.join(right, on, "left")

@@ -7,7 +7,9 @@ explicit JSON null.  Bodies are parsed once into VARIANT values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions import json as J
@@ -29,15 +31,26 @@ def api_ok(payloads: DataFrame) -> DataFrame:
     return t.withColumn("ok", F.when(F.col("api") == QUOTE_API, F.col("finance_ok")).otherwise(F.col("country_ok")))
 
 
+def _passing(payloads: DataFrame, test: Callable[[Column], Column], value: Callable[[Column], Column]) -> DataFrame:
+    """Payloads whose parsed body passes ``test``, with ``found``, a value taken from it.
+
+    Exploding one value or none parses each body once; a filter would parse it again.
+    """
+    body = F.col("__json")
+    found = F.when(test(body), F.array(value(body)))
+    return J.with_parsed(payloads, "body", "__json").select(*payloads.columns, F.explode(found).alias("found"))
+
+
 def country_ok_rows(payloads: DataFrame) -> DataFrame:
     """Checks passing the geolocation test, with the country as written."""
-    t = with_tests(payloads).where("country_ok")
-    return t.select("payload_id", "api", "checked_at", J.string_value(F.col("__json"), "$.country").alias("country"))
+    return _passing(payloads, J.country_ok, lambda v: J.string_value(v, "$.country")).select(
+        "payload_id", "api", "checked_at", F.col("found").alias("country")
+    )
 
 
 def finance_ok_rows(payloads: DataFrame) -> DataFrame:
     """Checks passing the quote-health test."""
-    return with_tests(payloads).where("finance_ok").select("payload_id", "api", "checked_at")
+    return _passing(payloads, J.finance_ok, lambda v: F.lit(True)).select("payload_id", "api", "checked_at")
 
 
 def geo_choice_hourly(payloads: DataFrame) -> DataFrame:

@@ -22,16 +22,12 @@ from pyspark.sql import functions as F
 from lakeferry.functions import json as J
 from lakeferry.functions.calendar import LOCAL_TZ, epoch_to_date, format_date, month_start
 from lakeferry.operators.merge import latest_per_key
-from lakeferry.operators.partitioning import spread_for_cpu
 from lakeferry.session import run_dir
 from lakeferry.sinks.files import land_json_by_key, write_parquet
-from lakeferry.sources.files import read_csv, read_json, read_parquet, read_source_table
+from lakeferry.sources.files import read_csv, read_parquet, read_source_table
 
-# Declared shape of a chart document; undeclared fields are ignored on read.
-QUOTE_TYPE = "struct<close:array<double>,high:array<double>,low:array<double>,open:array<double>,volume:array<bigint>>"
-CHART_DOC_TYPE = f"struct<meta:struct<symbol:string>,timestamp:array<bigint>,indicators:struct<quote:array<{QUOTE_TYPE}>>>"
-CHART_DOC_SCHEMA = f"meta struct<symbol:string>, timestamp array<bigint>, indicators struct<quote:array<{QUOTE_TYPE}>>"
-PRICE_FIELDS = ["close", "high", "low", "open", "volume"]
+# The parallel arrays of a quote block and the type of their elements.
+PRICE_FIELDS = {"close": "double", "high": "double", "low": "double", "open": "double", "volume": "bigint"}
 BAR_COLUMNS = ["timestamp", "close", "high", "low", "open", "volume", "date"]
 BAR_SCHEMA = "response_id bigint, symbol string, timestamp bigint, close double, high double, low double, open double, volume bigint, date string"
 PRICE_TABLE_SCHEMA = "timestamp bigint, close double, high double, low double, open double, volume bigint, date string, symbol string"
@@ -40,10 +36,24 @@ PRICE_TABLE_SCHEMA = "timestamp bigint, close double, high double, low double, o
 # ---------------------------------------------------------------- documents
 
 
-def with_docs(responses: DataFrame) -> DataFrame:
-    """Add ``__json`` (the parsed body) and ``__doc`` (the chart document or null)."""
-    parsed = J.with_parsed(spread_for_cpu(responses), "body", "__json")
-    return parsed.withColumn("__doc", J.chart_doc(F.col("__json")))
+def with_docs(responses: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Add ``__json`` (the parsed body) and ``__doc`` (the chart document or null).
+
+    ``partitions`` spreads the bodies over that many tasks before they are parsed,
+    which pays off for a table stored as fewer files than there are cores.
+    """
+    spread = responses.repartition(partitions) if partitions else responses
+    return J.with_parsed(spread, "body", "__json").withColumn("__doc", J.chart_doc(F.col("__json")))
+
+
+def only_docs(responses: DataFrame) -> DataFrame:
+    """The responses that have a document, with ``__doc``.
+
+    A filter on the document would be moved below the parsing and parse every body
+    a second time; exploding a list of one document or none is not.
+    """
+    found = F.filter(F.array("__doc"), lambda d: d.isNotNull())
+    return with_docs(responses).select(*responses.columns, F.explode(found).alias("__doc"))
 
 
 def doc_symbol(doc: Column) -> Column:
@@ -62,8 +72,20 @@ def doc_text(body: Column, doc: Column) -> Column:
 
 
 def typed_doc(doc: Column) -> Column:
-    """The document cast to the declared chart shape; values of the wrong type become null."""
-    return F.try_variant_get(doc, "$", CHART_DOC_TYPE)
+    """The document in the declared chart shape; values of another type become null.
+
+    Only JSON numbers are numbers: texts such as ``"1.5"`` and booleans are not.
+    """
+    quotes = F.transform(
+        F.try_variant_get(doc, "$.indicators.quote", "array<variant>"),
+        lambda q: F.struct(*[J.number_array(q, f"$.{name}", kind).alias(name) for name, kind in PRICE_FIELDS.items()]),
+    )
+    meta = F.struct(J.string_value(doc, "$.meta.symbol").alias("symbol"))
+    return F.struct(
+        F.when(J.is_object(J.field(doc, "$.meta")), meta).alias("meta"),
+        J.number_array(doc, "$.timestamp", "bigint").alias("timestamp"),
+        F.when(J.is_object(J.field(doc, "$.indicators")), F.struct(quotes.alias("quote"))).alias("indicators"),
+    )
 
 
 def unwrap(responses: DataFrame) -> DataFrame:
@@ -74,7 +96,7 @@ def unwrap(responses: DataFrame) -> DataFrame:
 
 def meta_fields(responses: DataFrame) -> DataFrame:
     """The document's ``meta`` fields as flat columns, per response with a document."""
-    d = with_docs(responses).where(F.col("__doc").isNotNull())
+    d = only_docs(responses)
     doc = F.col("__doc")
 
     def text(key: str) -> Column:
@@ -86,7 +108,7 @@ def meta_fields(responses: DataFrame) -> DataFrame:
         text("currency").alias("currency"),
         text("exchangeName").alias("exchange_name"),
         text("instrumentType").alias("instrument_type"),
-        F.try_variant_get(doc, "$.meta.regularMarketPrice", "double").alias("regular_market_price"),
+        J.number_value(doc, "$.meta.regularMarketPrice").alias("regular_market_price"),
         text("dataGranularity").alias("data_granularity"),
         text("range").alias("range_label"),
     )
@@ -140,7 +162,7 @@ def flatten_docs(docs: DataFrame, keep: list[str], first_block_only: bool = Fals
 
 def typed_docs(responses: DataFrame, keep: list[str]) -> DataFrame:
     """Responses with a document, as ``keep`` columns, ``symbol``, ``timestamp`` and ``indicators``."""
-    d = with_docs(responses).where(F.col("__doc").isNotNull())
+    d = only_docs(responses)
     d = d.select(*keep, doc_symbol(F.col("__doc")).alias("symbol"), typed_doc(F.col("__doc")).alias("__t"))
     return d.select(*keep, "symbol", F.col("__t.timestamp").alias("timestamp"), F.col("__t.indicators").alias("indicators"))
 
@@ -249,8 +271,8 @@ def volume_median(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def bar_date_labels(responses: DataFrame) -> DataFrame:
     """Each distinct bar timestamp with its date in UTC and in local time."""
-    docs = with_docs(responses).where(F.col("__doc").isNotNull())
-    stamps = F.try_variant_get(F.col("__doc"), "$.timestamp", "array<bigint>")
+    docs = only_docs(responses)
+    stamps = J.number_array(F.col("__doc"), "$.timestamp", "bigint")
     ts = docs.select(F.explode(stamps).alias("timestamp")).where(F.col("timestamp").isNotNull()).distinct()
     return ts.select(
         "timestamp",
@@ -261,7 +283,7 @@ def bar_date_labels(responses: DataFrame) -> DataFrame:
 
 def latest_docs(responses: DataFrame) -> DataFrame:
     """Per document symbol (as written), the newest response's document as JSON text."""
-    d = with_docs(responses).where(F.col("__doc").isNotNull())
+    d = only_docs(responses)
     d = d.select(doc_symbol(F.col("__doc")).alias("symbol"), "response_id", "requested_at", doc_text(F.col("body"), F.col("__doc")).alias("doc"))
     d = d.where(F.col("symbol").isNotNull())
     return latest_per_key(d, ["symbol"], [F.col("requested_at"), F.col("response_id")])
@@ -391,8 +413,14 @@ def land_latest(spark: SparkSession, responses: DataFrame, landing: str) -> Data
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """Landed documents with the declared schema, plus the ``symbol`` key of their folder."""
-    return read_json(spark, landing, f"{CHART_DOC_SCHEMA}, symbol string")
+    """Landed documents in the declared chart shape, plus the ``symbol`` key of their folder.
+
+    They are read as text and typed like documents taken from responses, so a value
+    of the wrong type costs that value and never the whole field.
+    """
+    lines = spark.read.schema("value string, symbol string").text(landing)
+    docs = J.with_parsed(lines, "value", "__json").select("symbol", typed_doc(F.col("__json")).alias("doc"))
+    return docs.select("doc.*", "symbol")
 
 
 def run_land_by_symbol(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,6 +167,9 @@ BODIES = [
     ('{"country": "VN"} trailing', False, False, "not_json"),
     ('{"country": "VN"}{"country": "TH"}', False, False, "not_json"),
     ("1, 2", False, False, "not_json"),
+    ('{"country": "VN"}]', False, False, "not_json"),
+    ('{"country": "VN"}] junk', False, False, "not_json"),
+    ('{"country": "' + "x" * 25_000_000 + '"}', True, False, "object"),
     ('  {"finance": {"result": null}}\n', False, True, "object"),
     ("[]", False, False, "other_json"),
     ('{"country": "", "country": "TH"}', True, False, "object"),
@@ -178,7 +181,7 @@ def test_payload_tests(spark):
     v = F.col("v")
     got = {r.i: (r.c, r.f, r.s) for r in df.select("i", J.country_ok(v).alias("c"), J.finance_ok(v).alias("f"), J.json_shape(F.col("body"), v).alias("s")).collect()}
     for i, (_, c, f, s) in enumerate(BODIES):
-        assert got[i] == (c, f, s), BODIES[i]
+        assert got[i] == (c, f, s), BODIES[i][0][:80]
 
 
 def test_explode_and_zip_arrays(spark):

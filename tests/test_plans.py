@@ -92,3 +92,11 @@ def test_bucketed_merge_reads_the_target_in_place(spark):
     assert "Bucketed: true" in text
     out = U.apply_updates_bucketed(spark, name, changes, f"{name}_v2", f"{work}/v2", 8)
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in U.apply_updates(contracts, changes).collect())
+
+
+@pytest.mark.parametrize("job", [prices.run_flatten, prices.run_history_merge, prices.run_meta_fields, api_health.run_country_ok, api_health.run_finance_ok])
+def test_bodies_are_parsed_once(spark, job):
+    text = plan(job(spark, data_dir("sf0.01")))
+    filters = [line for line in text.splitlines() if line.startswith("Condition")]
+    assert not any("parse_json" in line.lower() or "parsejson" in line.lower() for line in filters)
+    assert text.lower().count("tryparsejson") + text.lower().count("try_parse_json") <= 3

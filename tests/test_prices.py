@@ -251,3 +251,19 @@ def test_fetch_then_load_pipeline(spark, tmp_path):
     table = prices.run_prices(spark, symbols, f"file://{tmp_path}/{{symbol}}.json", run_dir(spark, "market-data"), warehouse)
     got = sorted(tuple(r) for r in table.collect())
     assert got == [("AAA", 1704205800, 1.0, 2.0, 0.5, 1.1, 10, "02-01-2024"), ("AAA", 1704292200, None, 2.5, 0.7, 1.2, 20, "03-01-2024")]
+
+
+def test_only_json_numbers_are_prices(spark):
+    """Made-up responses: texts and booleans among the prices, and a volume written as 7.0."""
+    from lakeferry.sinks.warehouse import LakeWarehouse
+    from lakeferry.session import run_dir
+
+    quote = '{"close":["1.5",true,2.5],"high":[1,2,3],"low":[1,null,3],"open":[1,2,3],"volume":[7.0,8,"9"]}'
+    body = '{"chart":{"result":[{"meta":{"symbol":"AB"},"timestamp":[60,120,180],"indicators":{"quote":[' + quote + "]}}]}}"
+    responses = spark.createDataFrame([(1, "AB", dt.datetime(2024, 1, 2), 200, body)], "response_id long, symbol string, requested_at timestamp, http_status int, body string")
+    expected = [(60, None, 1.0, 7), (120, None, None, 8), (180, 2.5, 3.0, None)]
+    keep = ["timestamp", "close", "low", "volume"]
+    assert sorted(tuple(r) for r in prices.flatten_responses(responses).select(*keep).collect()) == expected
+    warehouse = LakeWarehouse(spark, run_dir(spark, "numbers_warehouse"))
+    loaded = prices.full_load(spark, responses, run_dir(spark, "numbers_lake"), warehouse)
+    assert sorted(tuple(r) for r in loaded.select(*keep).collect()) == expected
