@@ -17,7 +17,7 @@ from lakeferry.functions.calendar import local_day, month_start
 from lakeferry.operators.aggregate import partition_profile, preview, row_counts, union_parts
 from lakeferry.operators.columns import drop_columns
 from lakeferry.operators.intervals import assign_daily_intervals, assign_fixed_intervals
-from lakeferry.operators.joins import DEFAULT_HOT_ROWS, left_join
+from lakeferry.operators.joins import DEFAULT_HOT_ROWS, clashing_columns, left_join
 from lakeferry.operators.merge import latest_per_key
 from lakeferry.operators.nulls import fill_nulls, fill_timestamp
 from lakeferry.plans.publish import publish_if_passed
@@ -54,12 +54,15 @@ def enrich_contracts(
     ``as_of`` fills missing modification times; by default it is the
     current time, read once on the driver so every row gets the same value.
 
-    With ``drop=None`` every column of both sides is kept, clashing names
-    included (a preview shape that cannot be written to Parquet).
+    With ``drop=None`` every column of both sides is kept; those of customers
+    whose names contracts have too are called ``CUSTOMER_<name>``.
     """
-    if drop is not None:
+    if drop is None:
+        clashes = clashing_columns(contracts, customers, "CUSTID")
+        customers = customers.withColumnsRenamed({c: f"CUSTOMER_{c}" for c in clashes})
+    else:
         contracts, customers = drop_columns(contracts, drop), drop_columns(customers, drop)
-    joined = left_join(contracts, customers, "CUSTID", hot_rows=hot_rows, allow_clashes=drop is None)
+    joined = left_join(contracts, customers, "CUSTID", hot_rows=hot_rows)
     filled = fill_timestamp(fill_nulls(joined, AUDIT_DEFAULTS), "MODIFYDATE", as_of or dt.datetime.now())
     return filled.select(*ENRICHED_COLUMNS) if drop is not None else filled
 
@@ -74,21 +77,24 @@ def duplicate_customer_ids(customers: DataFrame) -> DataFrame:
     return customers.groupBy("CUSTID").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)
 
 
-def enrich_fanout(contracts: DataFrame, customers: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Contracts by how many customers their key matches, and the rows each class yields."""
+def enrich_fanout(contracts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Contracts by how many customers their key matches, and the rows each class yields.
+
+    Both sides are counted per key first, so the join meets every key once.
+    """
+    held = contracts.groupBy("CUSTID").agg(F.count(F.lit(1)).alias("n_held"))
     matches = customers.where(F.col("CUSTID").isNotNull()).groupBy("CUSTID").agg(F.count(F.lit(1)).alias("n_match"))
-    joined = left_join(contracts.select("CUSTID", "CONTRACTNO"), matches, "CUSTID", hot_rows=hot_rows)
     n = F.coalesce(F.col("n_match"), F.lit(0))
-    klass = (
+    match_class = (
         F.when(F.col("CUSTID").isNull(), F.lit("null_key"))
         .when(n == 0, F.lit("unmatched"))
         .when(n == 1, F.lit("one"))
         .otherwise(F.lit("many"))
     )
     return (
-        joined.select(klass.alias("match_class"), F.greatest(n, F.lit(1)).alias("n_out"))
-        .groupBy("match_class")
-        .agg(F.count(F.lit(1)).alias("n_contracts"), F.sum("n_out").cast("bigint").alias("n_output_rows"))
+        held.join(matches, "CUSTID", "left")
+        .groupBy(match_class.alias("match_class"))
+        .agg(F.sum("n_held").alias("n_contracts"), F.sum(F.col("n_held") * F.greatest(n, F.lit(1))).alias("n_output_rows"))
     )
 
 
@@ -222,12 +228,15 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_source_table(spark, folder, n) for n in names]
 
 
-def run_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich contracts and replace the staged enriched dataset; return the staged copy."""
+def run_enrich(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """Enrich contracts and replace the staged enriched dataset in ``lake``; return the staged copy.
+
+    Without ``lake`` the run gets a new folder below the shared one.
+    """
     contracts, customers = _tables(spark, folder, "contracts", "customers")
-    lake = run_dir(spark, "lake")
-    write_parquet(enrich_contracts(contracts, customers, AS_OF), f"{lake}/contracts_enriched")
-    return read_parquet(spark, f"{lake}/contracts_enriched")
+    target = f"{lake or run_dir(spark, 'lake')}/contracts_enriched"
+    write_parquet(enrich_contracts(contracts, customers, AS_OF), target)
+    return read_parquet(spark, target)
 
 
 def run_enrich_keep_all(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from lakeferry.plans.contracts import AS_OF, CONTRACT_COLUMNS, enrich_contracts
 from lakeferry.session import run_dir
 from lakeferry.sinks.files import write_parquet, write_partitioned
 from lakeferry.sinks.tables import save_bucketed
-from lakeferry.sources.files import read_parquet, read_source_table
+from lakeferry.sources.files import read_if_present, read_parquet, read_source_table
 
 VALUE_COLUMNS = ["CUSTID", "BRID", "CUSTTYPE", "STATUS", "AMOUNT", "CREATEDATE"]
 
@@ -56,11 +56,14 @@ def apply_updates_bucketed(spark: SparkSession, table: str, updates: DataFrame,
     return save_bucketed(merged, new_table, "CONTRACTNO", buckets, path)
 
 
-def run_apply_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the change extracts into a staged copy of contracts, written to a new version."""
+def run_apply_updates(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Merge the change extracts into contracts and replace the merged copy in ``work``.
+
+    Without ``work`` the run gets a new folder below the shared one.
+    """
     contracts = read_source_table(spark, folder, "contracts")
     updates = read_source_table(spark, folder, "contract_updates")
-    work = run_dir(spark, "contracts_merge")
+    work = work or run_dir(spark, "contracts_merge")
     keyed, nulls = quarantine_null_keys(updates)
     write_parquet(nulls, f"{work}/quarantine")
     write_parquet(apply_updates(contracts, keyed), f"{work}/contracts")
@@ -70,51 +73,57 @@ def run_apply_updates(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- batch replay
 
 
-def _progress(spark: SparkSession, state: str) -> int:
-    """The last fully applied batch id, or 0."""
-    try:
-        row = spark.read.parquet(f"{state}/progress").agg(F.max("BATCH_ID")).first()
-    except AnalysisException:
-        return 0
-    return row[0] or 0
+def _last(spark: SparkSession, path: str) -> int:
+    """The greatest BATCH_ID recorded at ``path``, or 0."""
+    recorded = read_if_present(spark, path)
+    return (recorded.agg(F.max("BATCH_ID")).first()[0] or 0) if recorded is not None else 0
+
+
+def _record(spark: SparkSession, path: str, batch: int) -> None:
+    spark.createDataFrame([(batch,)], "BATCH_ID int").write.mode("append").parquet(path)
 
 
 def replay_updates(spark: SparkSession, contracts: DataFrame, updates: DataFrame, state: str, stop_after: int | None = None) -> DataFrame | None:
     """Apply change extracts in ascending ``BATCH_ID``, each once, resumable.
 
-    Per batch, the winning change of each contract is the row with the
-    greatest ``UPDATED_AT`` (exact copies once; distinct rows tying fail).
-    Batches not yet recorded in ``<state>/progress`` are reduced together in
-    one aggregation keyed by (batch, contract) -- a batch's winners depend on
-    that batch alone -- and written as ``<state>/changes/BATCH_ID=<b>``
-    partitions, replacing any half-written attempt; only then is each batch
-    recorded as applied.  A restart therefore resumes after the last recorded
-    batch and never applies one twice.  Only changes are written, never the
-    whole contracts table: the final table is one merge in which the latest
-    applied batch wins, which equals applying the batches one after another.
+    Per batch, the winning change of each contract is the row with the greatest
+    ``UPDATED_AT`` (exact copies once; distinct rows tying fail).  The winners replace
+    whatever an interrupted run left at ``<state>/changes/<batch>``, and only then is
+    the batch recorded in ``<state>/progress``; a restart goes on after the last
+    recorded one.
+
+    Once all batches are in, the changes since the last complete table are merged
+    into it and written as a new version, so no run reads old changes again.
     ``stop_after`` applies batches up to that id and returns ``None``.
     """
-    keyed, nulls = quarantine_null_keys(updates)
-    done = _progress(spark, state)
-    pending = keyed.where(F.col("BATCH_ID") > done)
+    done = _last(spark, f"{state}/progress")
+    pending = updates.where(F.col("BATCH_ID") > done)
     if stop_after is not None:
         pending = pending.where(F.col("BATCH_ID") <= stop_after)
-    write_partitioned(nulls.where(F.col("BATCH_ID") > done), f"{state}/quarantine", ["BATCH_ID"])
-    winners = unique_winner_per_key(
-        pending.withColumn("batch_and_contract", F.struct("BATCH_ID", "CONTRACTNO")), "batch_and_contract", [("UPDATED_AT", "ts")], CONTRACT_COLUMNS
-    ).select(F.col("batch_and_contract.BATCH_ID").alias("BATCH_ID"), *CONTRACT_COLUMNS)
-    write_partitioned(winners, f"{state}/changes", ["BATCH_ID"])
-    try:
-        changes = spark.read.parquet(f"{state}/changes")
-    except AnalysisException:
-        # No extract has a keyed row: nothing to apply.
-        return None if stop_after is not None else contracts.select(*CONTRACT_COLUMNS)
-    changes.select("BATCH_ID").where(F.col("BATCH_ID") > done).distinct().write.mode("append").parquet(f"{state}/progress")
+    batches = sorted(r.BATCH_ID for r in pending.select("BATCH_ID").distinct().collect())  # one per day
+    for batch in batches:
+        keyed, nulls = quarantine_null_keys(updates.where(F.col("BATCH_ID") == batch))
+        write_parquet(nulls, f"{state}/quarantine/{batch}")
+        write_parquet(winning_updates(keyed, [("UPDATED_AT", "ts")]), f"{state}/changes/{batch}")
+        _record(spark, f"{state}/progress", batch)
     if stop_after is not None:
         return None
-    changes = changes.where(F.col("BATCH_ID") <= _progress(spark, state))
-    last = latest_per_key(changes.select(*CONTRACT_COLUMNS, "BATCH_ID"), ["CONTRACTNO"], [F.col("BATCH_ID")]).select(*CONTRACT_COLUMNS)
-    return upsert(contracts.select(*CONTRACT_COLUMNS), last, ["CONTRACTNO"])
+    return _merged_version(spark, contracts, state)
+
+
+def _merged_version(spark: SparkSession, contracts: DataFrame, state: str) -> DataFrame:
+    """The table after every recorded batch, built from its last complete version."""
+    version = _last(spark, f"{state}/versions")
+    table = read_parquet(spark, f"{state}/contracts/{version}") if version else contracts.select(*CONTRACT_COLUMNS)
+    progress = read_if_present(spark, f"{state}/progress")
+    new = [] if progress is None else sorted({r.BATCH_ID for r in progress.where(F.col("BATCH_ID") > version).collect()})
+    if not new:
+        return table
+    changes = reduce(DataFrame.unionByName, (read_parquet(spark, f"{state}/changes/{b}").withColumn("BATCH_ID", F.lit(b)) for b in new))
+    last = latest_per_key(changes, ["CONTRACTNO"], [F.col("BATCH_ID")]).select(*CONTRACT_COLUMNS)
+    write_parquet(upsert(table, last, ["CONTRACTNO"]), f"{state}/contracts/{new[-1]}")
+    _record(spark, f"{state}/versions", new[-1])
+    return read_parquet(spark, f"{state}/contracts/{new[-1]}")
 
 
 def run_replay_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,9 +131,7 @@ def run_replay_updates(spark: SparkSession, folder: str) -> DataFrame:
     contracts = read_source_table(spark, folder, "contracts")
     updates = read_source_table(spark, folder, "contract_updates")
     work = run_dir(spark, "contracts_replay")
-    result = replay_updates(spark, contracts, updates, f"{work}/state")
-    write_parquet(result, f"{work}/contracts")
-    return read_parquet(spark, f"{work}/contracts")
+    return replay_updates(spark, contracts, updates, f"{work}/state")
 
 
 # ---------------------------------------------------------------- strict upsert
@@ -163,6 +170,13 @@ def clear_partitions(spark: SparkSession, path: str, schema, part_col: str, valu
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def _days(rows: DataFrame | None, day_col: str, start: dt.date, end: dt.date) -> set[dt.date]:
+    """The days of the range that have rows."""
+    if rows is None:
+        return set()
+    return {r[0] for r in rows.where(F.col(day_col).between(F.lit(start), F.lit(end))).select(day_col).distinct().collect()}
+
+
 def backfill(spark: SparkSession, rows: DataFrame, path: str, day_col: str, start: dt.date, end: dt.date) -> None:
     """Recompute ``[start, end]`` days of a dataset partitioned by ``day_col``.
 
@@ -171,12 +185,11 @@ def backfill(spark: SparkSession, rows: DataFrame, path: str, day_col: str, star
     touched.  Rerunning with the same rows changes nothing.
     """
     in_range = rows.where(F.col(day_col).between(F.lit(start), F.lit(end)))
+    before = _days(read_if_present(spark, path), day_col, start, end)
     write_partitioned(in_range, path, [day_col])
-    # At most one value per day of the range; the join feeding ``rows`` is
-    # pruned from this plan because only a left-side column is needed.
-    present = {r[0] for r in in_range.select(day_col).distinct().collect()}
-    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    clear_partitions(spark, path, in_range.schema, day_col, [d.isoformat() for d in days if d not in present])
+    # The join feeding ``rows`` is pruned here: only a left-side column is needed.
+    emptied = before - _days(rows, day_col, start, end) if before else set()
+    clear_partitions(spark, path, in_range.schema, day_col, sorted(d.isoformat() for d in emptied))
 
 
 def run_backfill_daily(spark: SparkSession, folder: str, start: dt.date = dt.date(2024, 3, 1), end: dt.date = dt.date(2024, 3, 31)) -> DataFrame:

@@ -98,9 +98,14 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` under ``path`` replacing only the partitions present in ``df``."""
+    """Write ``df`` under ``path`` replacing only the partitions present in ``df``.
+
+    Rows are grouped by partition first, so not every task writes a file for every
+    partition; Spark splits the large ones again.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)

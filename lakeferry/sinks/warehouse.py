@@ -9,13 +9,13 @@ tables as Parquet folders under one root (usable anywhere Spark can write);
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.functions.warehouse_types import target_type
 from lakeferry.sinks.jdbc import append_table, replace_table
+from lakeferry.sources.files import read_if_present
 from lakeferry.sources.jdbc import JdbcConnection, read_table
 
 
@@ -49,10 +49,8 @@ class LakeWarehouse:
         return f"{self.root}/{table}"
 
     def schema(self, table: str) -> T.StructType | None:
-        try:
-            return self.spark.read.parquet(self.path(table)).schema
-        except AnalysisException:
-            return None
+        found = read_if_present(self.spark, self.path(table))
+        return None if found is None else found.schema
 
     def create_if_missing(self, table: str, schema: T.StructType) -> T.StructType:
         """Create an empty table from ``schema`` unless it exists; return the table's schema."""
@@ -89,7 +87,7 @@ class JdbcWarehouse:
         stored = warehouse_schema(schema)
         empty = self.spark.createDataFrame([], stored)
         empty.write.format("jdbc").options(**self.conn.options(), dbtable=table).mode("append").save()
-        return stored
+        return read_table(self.spark, self.conn, table).schema
 
     def append(self, table: str, df: DataFrame) -> None:
         stored = self.create_if_missing(table, df.schema)

@@ -4,24 +4,24 @@ Every sink write is keyed by the micro-batch id or replaces a whole result,
 so when a batch is replayed after a failure the sink ends up the same: with
 the checkpointed offsets and state this gives exactly-once results.  No
 query uses a watermark, so no row is ever dropped as late; aggregation state
-is bounded by the number of groups (days, endpoint-hours, symbol-days).
+is bounded by the number of groups (days, endpoint-hours).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators.joins import DEFAULT_HOT_ROWS
+from lakeferry.operators.merge import latest_per_key
 from lakeferry.plans.api_health import health_counts
 from lakeferry.plans.contracts import AS_OF, daily_totals, enrich_contracts
 from lakeferry.plans.prices import BAR_COLUMNS, flatten_docs, typed_docs
 from lakeferry.session import run_dir
-from lakeferry.sinks.files import write_parquet
-from lakeferry.sources.files import read_parquet, read_source_table
+from lakeferry.sinks.files import write_parquet, write_partitioned
+from lakeferry.sources.files import read_if_present, read_parquet, read_source_table
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -108,45 +108,32 @@ def stream_api_health(payloads: DataFrame, target: str, checkpoint: str) -> None
 # ---------------------------------------------------------------- price history
 
 
-def latest_bars(responses: DataFrame) -> DataFrame:
-    """Streaming winners per (symbol, timestamp): the bar of the newest response seen so far."""
-    docs = typed_docs(responses, ["response_id", "requested_at"])
-    bars = flatten_docs(docs, ["response_id", "requested_at", "symbol"], first_block_only=True).where(F.col("timestamp").isNotNull())
-    payload = F.struct(*[F.col(c) for c in BAR_COLUMNS[1:]]).alias("bar")
-    best = bars.groupBy("symbol", "timestamp").agg(F.max(F.struct("requested_at", "response_id", payload)).alias("w"))
-    return best.select("symbol", "timestamp", *[F.col(f"w.bar.{c}").alias(c) for c in BAR_COLUMNS[1:]], F.col("w.response_id").alias("response_id"))
-
-
 HISTORY_BUCKETS = 64
+HISTORY_COLUMNS = ["symbol", *BAR_COLUMNS, "response_id", "requested_at"]
 
 
-def history_bucket(symbol, buckets: int = HISTORY_BUCKETS):
-    """The storage bucket of a symbol in the keyed history table."""
-    return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
-
-
-def merge_history(spark: SparkSession, updates: DataFrame, table: str, staging: str, buckets: int = HISTORY_BUCKETS) -> None:
-    """Upsert updated bars into ``table``, Parquet partitioned by a hash bucket of the symbol.
+def merge_history(spark: SparkSession, responses: DataFrame, table: str, staging: str, batch_id: int, buckets: int = HISTORY_BUCKETS) -> None:
+    """Merge the bars of ``responses`` into ``table``: per symbol and timestamp the newest response wins.
 
-    Only the buckets holding updated symbols are rewritten: their current
-    rows minus the updated keys, plus the updates, are staged and then
-    swapped in by dynamic partition overwrite.  The list of touched buckets
-    has at most ``buckets`` entries.
+    The table is Parquet partitioned by a hash bucket of the symbol, and each bar
+    keeps when it was requested, so batches may come in any order.  Only buckets with
+    new bars are rewritten.  Their new contents are staged first; a marker says which
+    batch a finished copy belongs to.  If the run stops while buckets are swapped, the
+    replayed batch finds its copy and only repeats the swap, so no bar is lost.
     """
-    cols = ["symbol", "timestamp", *BAR_COLUMNS[1:], "response_id"]
-    updates = updates.select(*cols).withColumn("bucket", history_bucket(F.col("symbol"), buckets))
-    touched = [r[0] for r in updates.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    try:
-        current = spark.read.parquet(table).where(F.col("bucket").isin(touched)).select(*cols, "bucket")
-        kept = current.join(updates.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
-        merged = kept.unionByName(updates)
-    except AnalysisException:
-        merged = updates
-    write_parquet(merged, staging)
-    staged = read_parquet(spark, staging)
-    staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+    slot = f"{staging}/{batch_id % 2}"  # the copy of the batch before stays until this one is through
+    marker = read_if_present(spark, f"{slot}_batch")
+    if marker is None or marker.first().batch_id != batch_id:
+        docs = typed_docs(responses, ["response_id", "requested_at"])
+        bars = flatten_docs(docs, ["response_id", "requested_at", "symbol"], first_block_only=True).where(F.col("timestamp").isNotNull())
+        new = bars.select(*HISTORY_COLUMNS, F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int").alias("bucket"))
+        old = read_if_present(spark, table)
+        if old is not None:
+            touched = [r.bucket for r in new.select("bucket").distinct().collect()]  # at most ``buckets``
+            new = new.unionByName(old.where(F.col("bucket").isin(touched)).select(*HISTORY_COLUMNS, "bucket"))
+        write_parquet(latest_per_key(new, ["bucket", "symbol", "timestamp"], [F.col("requested_at"), F.col("response_id")]), slot)
+        write_parquet(spark.createDataFrame([(batch_id,)], "batch_id long"), f"{slot}_batch")
+    write_partitioned(read_parquet(spark, slot), table, ["bucket"])
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
@@ -155,17 +142,12 @@ def read_history(spark: SparkSession, table: str) -> DataFrame:
 
 
 def stream_price_history(spark: SparkSession, responses: DataFrame, table: str, checkpoint: str) -> None:
-    """Maintain the merged price history from a stream of raw chart responses."""
+    """Maintain the merged price history from a stream of raw chart responses, without streaming state."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads the micro-batch twice; keep it instead of recomputing it.
-        batch.persist()
-        try:
-            merge_history(spark, batch, table, f"{checkpoint}_merge_staging")
-        finally:
-            batch.unpersist()
+        merge_history(spark, batch, table, f"{checkpoint}_merge_staging", batch_id)
 
-    q = latest_bars(responses).writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    q = responses.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     _run(q.trigger(availableNow=True).start())
 
 

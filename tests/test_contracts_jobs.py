@@ -8,7 +8,8 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from lakeferry.plans import contracts as C
+from lakeferry.plans import contracts as C, updates
+from lakeferry.session import run_dir
 from tests.helpers import data_dir
 
 
@@ -65,5 +66,17 @@ def test_partition_profile_counts_every_row(spark):
 
 def test_keep_all_has_both_sides(spark):
     df = C.run_enrich_keep_all(spark, data_dir("sf0.001"))
-    assert df.columns.count("BRID") == 2 and df.columns.count("STATUS") == 2
-    assert df.count() == C.run_enrich(spark, data_dir("sf0.001")).count()
+    path = f"{run_dir(spark, 'keep_all')}/t"
+    df.write.parquet(path)
+    stored = spark.read.parquet(path)
+    assert {"BRID", "CUSTTYPE", "STATUS", "CUSTOMER_BRID", "CUSTOMER_CUSTTYPE", "CUSTOMER_STATUS"} < set(stored.columns)
+    assert stored.count() == C.run_enrich(spark, data_dir("sf0.001")).count()
+    assert stored.where("CUSTOMER_STATUS is not null").count() > 0
+
+
+def test_rerun_replaces_staged_data(spark):
+    lake = run_dir(spark, "rerun")
+    once = C.run_enrich(spark, data_dir("sf0.001"), lake).count()
+    assert C.run_enrich(spark, data_dir("sf0.001"), lake).count() == once
+    merged = updates.run_apply_updates(spark, data_dir("sf0.001"), lake).count()
+    assert updates.run_apply_updates(spark, data_dir("sf0.001"), lake).count() == merged

@@ -118,6 +118,19 @@ def test_replay_resumes_after_last_batch(spark):
     assert sorted(progress) == sorted(set(progress))
 
 
+def test_replay_ignores_leftovers_of_an_interrupted_run(spark):
+    folder = data_dir("sf0.01")
+    contracts, ups = read_source_table(spark, folder, "contracts"), read_source_table(spark, folder, "contract_updates")
+    state, clean = f"{run_dir(spark, 'replay')}/state", f"{run_dir(spark, 'replay')}/state"
+    for batch in (3, 12, 21):  # half-written changes of batches that were never recorded
+        contracts.limit(5).write.parquet(f"{state}/changes/{batch}")
+    contracts.limit(5).write.parquet(f"{state}/contracts/21")
+    assert updates.replay_updates(spark, contracts, ups, state, stop_after=7) is None
+    resumed = updates.replay_updates(spark, contracts, ups, state)
+    assert _bag(resumed) == _bag(updates.replay_updates(spark, contracts, ups, clean))
+    assert _bag(updates.replay_updates(spark, contracts, ups, state)) == _bag(resumed)
+
+
 def test_apply_updates_is_idempotent(spark):
     folder = data_dir("sf0.01")
     contracts, ups = read_source_table(spark, folder, "contracts"), read_source_table(spark, folder, "contract_updates")

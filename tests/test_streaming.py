@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -91,8 +92,14 @@ def test_replayed_batches_leave_sinks_unchanged(spark):
     assert_same_rows(once, _rows(C.enrich_contracts(contracts, customers, C.AS_OF)))
 
     responses = read_source_table(spark, data_dir("sf0.01"), "chart_responses")
-    bars = S.latest_bars(responses)
-    S.merge_history(spark, bars, f"{work}/h", f"{work}/st")
+    even, odd = responses.where("response_id % 2 = 0"), responses.where("response_id % 2 = 1")
+    S.merge_history(spark, even, f"{work}/h", f"{work}/st", 0)
+    S.merge_history(spark, odd, f"{work}/h", f"{work}/st", 1)
     first = _rows(S.read_history(spark, f"{work}/h"))
-    S.merge_history(spark, bars, f"{work}/h", f"{work}/st")
+    assert_same_rows(first, _rows(prices.merged_history(responses)))
+    # A run that stops while it swaps buckets may leave some of them removed.
+    touched = {r.bucket for r in read_parquet(spark, f"{work}/st/1").select("bucket").distinct().collect()}
+    for bucket in sorted(touched)[::2]:
+        shutil.rmtree(f"{work}/h/bucket={bucket}".removeprefix("file:"))
+    S.merge_history(spark, odd, f"{work}/h", f"{work}/st", 1)
     assert_same_rows(_rows(S.read_history(spark, f"{work}/h")), first)
