@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from lakeferry.plans import api_health, contracts, lake, loads, prices, updates
+from lakeferry.plans import api_health, contracts, lake, loads, market, prices, updates
 from lakeferry.session import build_session
 from lakeferry.streaming import jobs as streaming
 
@@ -71,6 +71,13 @@ JOBS = {
     "price_monthly_ohlc": prices.run_monthly_ohlc,
     "price_volume_median_approx": prices.run_volume_median,
     "bar_date_labels": prices.run_bar_date_labels,
+    "price_history_gaps": market.run_history_gaps,
+    "market_daily_summary": market.run_market_summary,
+    "price_return_correlation": market.run_return_correlation,
+    "api_outages": api_health.run_outages,
+    "customers_clean": contracts.run_clean_customers,
+    "contracts_version_history": updates.run_version_history,
+    "contracts_incremental_load": updates.run_load_changes,
     "watchlist_fetch_coverage": prices.run_watchlist_coverage,
     "price_json_scan": prices.run_json_scan,
     "prices_full_load": prices.run_full_load,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions import json as J
@@ -73,6 +73,36 @@ def quote_ready_daily(payloads: DataFrame) -> DataFrame:
     )
 
 
+def outages(payloads: DataFrame) -> DataFrame:
+    """Every run of failing checks per endpoint, with its first check and the recovery.
+
+    A failing check belongs to the outage after the passes counted before it.  Passes
+    are counted per day first, so no window holds more than a day of one endpoint.
+    """
+    day = instant_utc_date(F.col("checked_at"))
+    checks = api_ok(payloads).select("api", day.alias("day"), "checked_at", "payload_id", F.col("ok").cast("long").alias("passed"))
+    days = checks.groupBy(F.col("api").alias("on_api"), F.col("day").alias("on_day")).agg(F.sum("passed").alias("passes"))
+    earlier = Window.partitionBy("on_api").orderBy("on_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("on_api", "on_day", F.coalesce(F.sum("passes").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("api", "day").orderBy("checked_at", "payload_id").rowsBetween(Window.unboundedPreceding, 0)
+    counted = checks.withColumn("today", F.sum("passed").over(within)).join(
+        days, (F.col("api") == F.col("on_api")) & (F.col("day") == F.col("on_day"))
+    )
+    # A pass ends the outage, if any, that follows the pass before it.
+    outage = (F.col("before") + F.col("today") - F.col("passed")).alias("outage")
+    failed = F.col("passed") == 0
+    return (
+        counted.groupBy("api", outage)
+        .agg(
+            F.min(F.when(failed, F.struct("checked_at", "payload_id"))).alias("first"),
+            F.max(F.when(~failed, F.col("checked_at"))).alias("ended_at"),
+            F.count_if(failed).alias("n_failed"),
+        )
+        .where(F.col("n_failed") > 0)
+        .select("api", F.col("first.payload_id").alias("first_payload_id"), F.col("first.checked_at").alias("started_at"), "ended_at", "n_failed")
+    )
+
+
 def json_shapes(payloads: DataFrame) -> DataFrame:
     """Count of raw bodies per endpoint and shape."""
     p = J.with_parsed(payloads, "body", "__json")
@@ -112,6 +142,11 @@ def run_quote_ready_daily(spark: SparkSession, folder: str) -> DataFrame:
     return quote_ready_daily(_payloads(spark, folder))
 
 
+def run_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outage of each endpoint: when it began, when the endpoint recovered, how many checks failed."""
+    return outages(_payloads(spark, folder))
+
+
 def run_json_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Health-check bodies per endpoint by shape: missing, empty, unparsable, object or other JSON."""
     return json_shapes(_payloads(spark, folder))

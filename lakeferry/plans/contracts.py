@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeferry.functions.calendar import local_day, month_start
 from lakeferry.operators.aggregate import partition_profile, preview, row_counts, union_parts
@@ -72,6 +74,31 @@ def dedup_customers(customers: DataFrame) -> DataFrame:
     return latest_per_key(customers, ["CUSTID"], [F.col("MODIFYDATE"), F.col("FULLNAME")])
 
 
+# Unicode white space.
+WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+
+
+@F.pandas_udf(StringType())
+def _composed(texts: pd.Series) -> pd.Series:
+    return texts.str.normalize("NFC")
+
+
+def clean_customers(customers: DataFrame) -> DataFrame:
+    """Customers with texts that compare equal if they only differ in spacing or accent encoding.
+
+    Codes are upper-cased; texts are composed (Unicode form C), their white space is
+    made single and trimmed, and empty ones become null.  Spark has no function for
+    composing, so that step runs in Python, a batch at a time.
+    """
+
+    def clean(name: str, upper: bool = False) -> Column:
+        text = _composed(F.upper(name) if upper else F.col(name))
+        return F.nullif(F.trim(F.regexp_replace(text, WHITE_SPACE, " ")), F.lit("")).alias(name)
+
+    changed = {"FULLNAME": False, "CUSTTYPE": True, "STATUS": True, "USERMODIFY": False}
+    return customers.select(*(clean(c, changed[c]) if c in changed else F.col(c) for c in customers.columns))
+
+
 def duplicate_customer_ids(customers: DataFrame) -> DataFrame:
     """``CUSTID`` values held by two or more customer rows, with their row count."""
     return customers.groupBy("CUSTID").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)
@@ -257,6 +284,12 @@ def run_enrich_dedup_customers(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_contracts(contracts, dedup_customers(customers), AS_OF)
 
 
+def run_clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with cleaned names and codes."""
+    (customers,) = _tables(spark, folder, "customers")
+    return clean_customers(customers)
+
+
 def run_duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids held by more than one row, which would multiply contracts in the join."""
     (customers,) = _tables(spark, folder, "customers")

@@ -16,6 +16,8 @@ makes per-symbol windows safe.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -213,11 +215,11 @@ def _by_symbol() -> Window:
     return Window.partitionBy("symbol").orderBy("timestamp")
 
 
-def daily_returns(history: DataFrame) -> DataFrame:
-    """Close-to-close return per symbol, against the previous bar's close."""
+def daily_returns(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Close-to-close return per symbol, against the previous bar's close; ``keep`` names more columns to keep."""
     prev = F.lag("close").over(_by_symbol())
     ret = F.when(F.col("prev_close") != 0, F.col("close") / F.col("prev_close") - 1)
-    return history.select("symbol", "timestamp", "close", prev.alias("prev_close")).withColumn("daily_return", ret)
+    return history.select("symbol", "timestamp", "close", *keep, prev.alias("prev_close")).withColumn("daily_return", ret)
 
 
 def moving_average(history: DataFrame, bars: int = 20) -> DataFrame:

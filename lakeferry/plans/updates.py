@@ -13,15 +13,17 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.calendar import local_day
 from lakeferry.operators.merge import latest_per_key, unique_winner_per_key, upsert, validate_unique_keys
 from lakeferry.plans.contracts import AS_OF, CONTRACT_COLUMNS, enrich_contracts
+from lakeferry.plans.loads import ENRICHED_TABLE, load_contracts, split_fit
 from lakeferry.session import run_dir
 from lakeferry.sinks.files import write_parquet, write_partitioned
 from lakeferry.sinks.tables import save_bucketed
+from lakeferry.sinks.warehouse import LakeWarehouse
 from lakeferry.sources.files import read_if_present, read_parquet, read_source_table
 
 VALUE_COLUMNS = ["CUSTID", "BRID", "CUSTTYPE", "STATUS", "AMOUNT", "CREATEDATE"]
@@ -101,10 +103,10 @@ def replay_updates(spark: SparkSession, contracts: DataFrame, updates: DataFrame
     if stop_after is not None:
         pending = pending.where(F.col("BATCH_ID") <= stop_after)
     batches = sorted(r.BATCH_ID for r in pending.select("BATCH_ID").distinct().collect())  # one per day
+    keyed, nulls = quarantine_null_keys(pending)
+    write_partitioned(nulls, f"{state}/quarantine", ["BATCH_ID"])
     for batch in batches:
-        keyed, nulls = quarantine_null_keys(updates.where(F.col("BATCH_ID") == batch))
-        write_parquet(nulls, f"{state}/quarantine/{batch}")
-        write_parquet(winning_updates(keyed, [("UPDATED_AT", "ts")]), f"{state}/changes/{batch}")
+        write_parquet(winning_updates(keyed.where(F.col("BATCH_ID") == batch), [("UPDATED_AT", "ts")]), f"{state}/changes/{batch}")
         _record(spark, f"{state}/progress", batch)
     if stop_after is not None:
         return None
@@ -134,6 +136,68 @@ def run_replay_updates(spark: SparkSession, folder: str) -> DataFrame:
     return replay_updates(spark, contracts, updates, f"{work}/state")
 
 
+# ---------------------------------------------------------------- history and warehouse
+
+
+def version_history(contracts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every contract with the time it was valid, late changes in their place.
+
+    The contracts row comes first, open at its start; each change begins a version at
+    its ``UPDATED_AT``.  Of changes at one time the greatest ``BATCH_ID`` counts, and
+    distinct rows tying there fail the job.
+    """
+    keyed, _ = quarantine_null_keys(updates)
+    at = keyed.withColumn("change", F.struct("CONTRACTNO", "UPDATED_AT"))
+    changes = unique_winner_per_key(at, "change", [("BATCH_ID", "num")], CONTRACT_COLUMNS)
+    columns = [*CONTRACT_COLUMNS, "valid_from", "BATCH_ID"]
+    first = contracts.withColumns({"valid_from": F.lit(None).cast("timestamp_ntz"), "BATCH_ID": F.lit(None).cast("int")})
+    versions = first.select(*columns).union(changes.withColumn("valid_from", F.col("change.UPDATED_AT")).select(*columns))
+    order = Window.partitionBy("CONTRACTNO").orderBy("valid_from")
+    return versions.select(
+        "CONTRACTNO",
+        F.row_number().over(order).alias("version"),
+        "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"),
+        "BATCH_ID",
+        *VALUE_COLUMNS,
+    )
+
+
+def run_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The change history of every contract; changes without a contract number are quarantined."""
+    contracts, updates = read_source_table(spark, folder, "contracts"), read_source_table(spark, folder, "contract_updates")
+    write_parquet(quarantine_null_keys(updates)[1], f"{run_dir(spark, 'version_history')}/quarantine")
+    return version_history(contracts, updates)
+
+
+def load_changes(spark: SparkSession, updates: DataFrame, customers: DataFrame, lake: str, warehouse) -> DataFrame:
+    """Bring the enriched warehouse table up to date, replacing the rows of changed contracts only.
+
+    Everything is staged in ``lake`` before the table is touched, so changes that tie
+    leave it as it was, and repeating the load changes nothing.  Rows that don't fit
+    the table's types are quarantined, and the contract's old rows go all the same.
+    """
+    keyed, nulls = quarantine_null_keys(updates)
+    write_parquet(nulls, f"{lake}/null_keys")
+    write_parquet(winning_updates(keyed, [("UPDATED_AT", "ts"), ("BATCH_ID", "num")]), f"{lake}/changes")
+    changes = read_parquet(spark, f"{lake}/changes")
+    write_parquet(enrich_contracts(changes, customers, AS_OF), f"{lake}/changes_enriched")
+    fit, unfit = split_fit(read_parquet(spark, f"{lake}/changes_enriched"))
+    write_parquet(unfit, f"{lake}/unfit")
+    kept = warehouse.read(ENRICHED_TABLE).join(changes.select("CONTRACTNO"), "CONTRACTNO", "left_anti")
+    write_parquet(kept.select(*fit.columns).union(fit), f"{lake}/contracts_current")
+    warehouse.replace(ENRICHED_TABLE, read_parquet(spark, f"{lake}/contracts_current"))
+    return warehouse.read(ENRICHED_TABLE)
+
+
+def run_load_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """A full refresh of a new warehouse table, then all change extracts applied to it."""
+    contracts, customers = read_source_table(spark, folder, "contracts"), read_source_table(spark, folder, "customers")
+    lake, warehouse = run_dir(spark, "lake"), LakeWarehouse(spark, run_dir(spark, "warehouse"))
+    load_contracts(spark, contracts, customers, lake, warehouse, "replace")
+    return load_changes(spark, read_source_table(spark, folder, "contract_updates"), customers, lake, warehouse)
+
+
 # ---------------------------------------------------------------- strict upsert
 
 
