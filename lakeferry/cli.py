@@ -71,6 +71,7 @@ JOBS = {
     "price_monthly_ohlc": prices.run_monthly_ohlc,
     "price_volume_median_approx": prices.run_volume_median,
     "bar_date_labels": prices.run_bar_date_labels,
+    "price_history_chained": market.run_chained_history,
     "price_history_gaps": market.run_history_gaps,
     "market_daily_summary": market.run_market_summary,
     "price_return_correlation": market.run_return_correlation,
