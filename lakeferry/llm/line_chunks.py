@@ -62,8 +62,8 @@ def repeated_chunks(chunked: DataFrame) -> DataFrame:
     """``(doc_id, place)`` of every multi-line chunk whose bytes stood earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, then a smaller place (from 1) in the text.
-    Hashes are counted first, so only chunks that seem to repeat carry their text
-    through a shuffle.
+    Hashes are counted first, so only the texts of chunks that seem to repeat are
+    stored and compared.
     """
     placed = (
         chunked.where(F.col("doc_id").isNotNull())

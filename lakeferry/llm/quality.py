@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from lakeferry.sources.files import read_source_table
 
-# Word weights remembered by one Python worker before it starts afresh.
+# Words whose features one task remembers before it starts afresh.
 MEMO_WORDS = 400_000
 
 
@@ -169,25 +169,17 @@ def train(
     return fit_ordinal(features, rows["rated_grade"].to_numpy().astype(int), n_grades)
 
 
-_memo: dict[str, tuple[int, ...]] = {}
-_memo_owner: list[object] = [None]
-
-
-def _score(text: str | None, model: OrdinalModel) -> float:
-    """The sum of the weights of a whole text's distinct features."""
+def _score(text: str | None, weights: dict[int, float], memo: dict[str, tuple[int, ...]]) -> float:
+    """The sum of the weights of a whole text's distinct features; ``memo`` keeps those of words met before."""
     words = (text or "").split()
     distinct = set(words)
-    weights = model.weights
-    seen: set[int] = set()
+    seen = {_text_features(len(words), max(1, len(distinct)))}
     for word in distinct:
-        if (known := _memo.get(word)) is None:
-            known = tuple(f for f in _word_features(word) if f in weights)
-            if len(_memo) >= MEMO_WORDS:
-                _memo.clear()
-            _memo[word] = known
-        if known:
-            seen.update(known)
-    seen.add(_text_features(len(words), max(1, len(distinct))))
+        if (known := memo.get(word)) is None:
+            if len(memo) >= MEMO_WORDS:
+                memo.clear()
+            known = memo[word] = tuple(f for f in _word_features(word) if f in weights)
+        seen.update(known)
     return sum(weights.get(f, 0.0) for f in sorted(seen))
 
 
@@ -196,12 +188,9 @@ def tail_probabilities(model: OrdinalModel, text: Column | str = "text") -> Colu
 
     @F.pandas_udf("array<double>")
     def tails(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        key = (len(model.weights), float(model.thresholds.sum()), sum(model.weights.values()))
-        if _memo_owner[0] != key:
-            _memo.clear()
-            _memo_owner[0] = key
+        memo: dict[str, tuple[int, ...]] = {}
         for texts in batches:
-            scores = np.fromiter((_score(t, model) for t in texts), float, len(texts))
+            scores = np.fromiter((_score(t, model.weights, memo) for t in texts), float, len(texts))
             yield pd.Series(list(model.tails(scores)))
 
     return tails(text)
