@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lakeferry.llm import lstm
 from lakeferry.llm.html_blocks import Block, blocks, features
 from lakeferry.llm.practice_pages import PageWriter
+from lakeferry.llm.sampling import seeded_sample
 from lakeferry.sources.files import read_source_table
 
 # Pages labelled side by side; blocks of a page after which it is labelled on its own.
@@ -81,7 +82,7 @@ def extract_text(pages: DataFrame, weights: lstm.Weights) -> DataFrame:
 
 def sample_words(pages: DataFrame, n_pages: int = 200, max_chars: int = 50_000, seed: int = 0) -> list[str]:
     """Words of up to ``n_pages`` pages, first in a seeded hash order, to fill made-up pages with."""
-    sample = pages.where(F.length("html") <= max_chars).orderBy(F.xxhash64("page_id", F.lit(seed)), "page_id").limit(n_pages)
+    sample = seeded_sample(pages.where(F.length("html") <= max_chars), "page_id", n_pages, seed)
     return [w for r in sample.select("html").collect() for b in blocks(r.html) for w in b.text.split()]
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from lakeferry.llm.sampling import seeded_sample
 from lakeferry.sources.files import read_source_table
 
 # Words whose features one task remembers before it starts afresh.
@@ -148,12 +149,9 @@ def train(
     ``max_chars`` characters take no part in fitting (they are scored like all
     others).
     """
-    sample = (
-        ratings.select(F.col("doc_id").alias("rated_id"), F.col("grade").cast("int").alias("rated_grade"))
-        .where(F.col("rated_id").isNotNull() & F.col("rated_grade").between(0, n_grades - 1))
-        .orderBy(F.xxhash64("rated_id", F.lit(seed)), "rated_id", "rated_grade")
-        .limit(max_rows)
-    )
+    rated = ratings.select(F.col("doc_id").alias("rated_id"), F.col("grade").cast("int").alias("rated_grade"))
+    usable = rated.where(F.col("rated_id").isNotNull() & F.col("rated_grade").between(0, n_grades - 1))
+    sample = seeded_sample(usable, "rated_id", max_rows, seed)
     rows = (
         docs.select("doc_id", "text")
         .where(F.coalesce(F.length("text"), F.lit(0)) <= max_chars)

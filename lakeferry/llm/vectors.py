@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.llm.sampling import seeded_sample
+
 
 def usable_vectors(table: DataFrame, *keep: str) -> DataFrame:
     """``(vec_id, *keep, embedding)``, one row per ``vec_id``, of the vectors that can be compared.
@@ -27,7 +29,7 @@ def sample_vectors(rows: DataFrame, size: int, seed: int) -> np.ndarray:
 
     Only vectors of the most frequent length are returned.
     """
-    picked = rows.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(size)
+    picked = seeded_sample(rows.select("vec_id", "embedding"), "vec_id", size, seed)
     found = [np.asarray(r.embedding, float) for r in picked.select("embedding").collect()]
     if not found:
         return np.zeros((0, 1))
