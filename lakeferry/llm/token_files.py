@@ -36,7 +36,7 @@ TEXTS_AT_ONCE = 100
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 # The tokenizer never joins what stands on the two sides of a match's edge.
-WORD = re.compile(f" ?[{LATIN}]++(?=[.,])| ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
+WORD = re.compile(f" ?[{LATIN}]++(?![^\\x00-\\x7f])| ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 
 # The lengths, 1 to 4, of the four codes that each control byte speaks of.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
