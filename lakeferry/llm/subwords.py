@@ -1,30 +1,31 @@
 """Subword segmentations that vary: SentencePiece merges with seeded dropout.
 
 A merge-type SentencePiece model joins neighbouring symbols, best score first.
-Here each candidate merge may be passed over when its turn comes, decided by a
-keyed hash.  So one text gets other segmentations under other seeds, a rerun gets
-the same ones, and every segmentation decodes to the text it came from.  Without
-dropout the ids are those of the SentencePiece library.
+Here each candidate merge may be passed over when its turn comes, independently for
+every occurrence of a word.  The draws are seeded per document, so a rerun gets the
+same segmentations and another seed gets others; each decodes to the text it came
+from.  Without dropout the ids are those of the SentencePiece library.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.sources.files import read_source_table
 
-# Words whose ids one Python worker remembers before it starts afresh, and documents it returns at once.
+# Segmentations that one Python worker remembers before it starts afresh, and documents it returns at once.
 MEMO_WORDS = 400_000
 ROWS_AT_ONCE = 500
 SPACE = "▁"
@@ -35,6 +36,9 @@ WORD = re.compile(f" *[{LATIN}]+| *[^ \n{LATIN}]+| +|\n")
 MIXED = re.compile(f"[^ ] |\n|[{LATIN}][^{LATIN}]|[^ {LATIN}][{LATIN}]")
 PLACE_BITS = 40
 PLACE_MASK = (1 << PLACE_BITS) - 1
+NEVER = 1 << 62
+# Longest word whose candidates are looked through one by one.
+SHORT = 40
 
 
 class MergeModel:
@@ -57,8 +61,43 @@ class MergeModel:
         for value, i in self.bytes.items():
             self.surface[i] = bytes([value])
 
-    def segment(self, word: str, dropout: float = 0.0, key: int = 0) -> list[int]:
-        """The ids of one word; candidate merges fall to ``dropout`` by a hash under ``key``."""
+    def segment(self, word: str, passed: list[int], gaps: Iterator[int]) -> tuple[int, list[int]]:
+        """How many candidate merges of ``word`` had their turn, and its ids.
+
+        ``passed`` numbers the candidates to pass over.  When the last of them has had its
+        turn, the next is drawn from ``gaps`` and added, so the last is always still to come.
+        """
+        turn, parts = (self._merge_long if len(word) > SHORT else self._merge_short)(word, passed, gaps)
+        out = []
+        for part in parts:
+            out += [self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()]
+        return turn, out
+
+    def _merge_short(self, word: str, passed: list[int], gaps: Iterator[int]) -> tuple[int, list[str]]:
+        """Look through all candidates for each merge, which is fastest for few symbols."""
+        rank_of, parts = self.ranks.get, list(word)
+        ranks = [rank_of(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        turn, drops, drop = 0, 0, passed[0]
+        while ranks and (rank := min(ranks)) < NEVER:
+            i = ranks.index(rank)
+            turn += 1
+            if turn > drop:
+                drops += 1
+                if drops == len(passed):
+                    passed.append(turn + next(gaps))
+                drop = passed[drops]
+                ranks[i] = NEVER
+                continue
+            parts[i] = piece = parts[i] + parts.pop(i + 1)
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank_of(piece + parts[i + 1], NEVER)
+            if i:
+                ranks[i - 1] = rank_of(parts[i - 1] + piece, NEVER)
+        return turn, parts
+
+    def _merge_long(self, word: str, passed: list[int], gaps: Iterator[int]) -> tuple[int, list[str]]:
+        """Keep the candidates in a heap, so the time hardly grows faster than the word."""
         rank_of, parts = self.ranks.get, list(word)
         end = len(parts)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
@@ -66,14 +105,19 @@ class MergeModel:
         pairs = enumerate(map(rank_of, map(str.__add__, parts, parts[1:])))
         agenda = [rank << PLACE_BITS | i for i, rank in pairs if rank is not None]
         heapify(agenda)
-        limit = int(dropout * 2**64)
+        turn, drops, drop = 0, 0, passed[0]
         while agenda:
             entry = heappop(agenda)
             i = entry & PLACE_MASK
             j = after[i]
             if j >= end or parts[i] is None or rank_of(piece := parts[i] + parts[j]) != entry >> PLACE_BITS:
                 continue  # one of the two has been merged otherwise meanwhile
-            if limit and xxhash.xxh64_intdigest(f"{i} {piece} {word[:99]}", key) < limit:
+            turn += 1
+            if turn > drop:
+                drops += 1
+                if drops == len(passed):
+                    passed.append(turn + next(gaps))
+                drop = passed[drops]
                 continue
             parts[i], parts[j] = piece, None
             after[i] = k = after[j]
@@ -83,10 +127,7 @@ class MergeModel:
                     heappush(agenda, rank << PLACE_BITS | i)
             if (h := before[i]) >= 0 and (rank := rank_of(parts[h] + piece)) is not None:
                 heappush(agenda, rank << PLACE_BITS | h)
-        out = []
-        for part in filter(None, parts):
-            out += [self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()]
-        return out
+        return turn, [part for part in parts if part]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` came from."""
@@ -94,35 +135,63 @@ class MergeModel:
 
 
 @lru_cache(maxsize=1)
-def _loaded(path: str, dropout: float) -> tuple[MergeModel, dict[tuple[int, str], bytes]]:
+def _loaded(path: str) -> tuple[MergeModel, dict[tuple[str, ...] | str, tuple[int, bytes]]]:
     return MergeModel(path), {}
 
 
-def encode_text(text: str | None, path: str, dropout: float, key: int) -> np.ndarray:
-    """Ids of a whole text, a space put before it as the model expects; none for an empty one."""
+def _gaps(dropout: float, key: int, copy: int) -> Iterator[int]:
+    """How many candidate merges are made between one passed over and the next."""
+    if not dropout:
+        yield from repeat(NEVER)
+    draws = np.random.default_rng((key % 2**64, copy))
+    while True:
+        yield from (draws.geometric(dropout, 200) - 1).tolist()
+
+
+def encode_text(text: str | None, path: str, dropout: float, key: int, copy: int = 0) -> np.ndarray:
+    """Ids of a whole text, a space put before it as the model expects; none for an empty one.
+
+    The candidates of all words form one row, in which ``dropout`` strikes at random.  What
+    a word gives when certain of its candidates are passed over is worked out once.
+    """
     if not text:
         return np.empty(0, np.int32)
-    model, memo = _loaded(path, dropout)
-    ids = []
+    model, memo = _loaded(path)
+    gaps = _gaps(dropout, key, copy)
+    ids, left = [], next(gaps)
     for word in WORD.findall(" " + text):
-        known = memo.get((key, word))
+        known = memo.get(word)
+        if known is not None and left >= known[0]:
+            left -= known[0]
+            ids.append(known[1])
+            continue
+        passed = [left]
+        while known is not None and passed[-1] < known[0]:
+            known = memo.get((word, *passed))
+            passed.append(passed[-1] + 1 + next(gaps))
         if known is None:
-            known = np.array(model.segment(word, dropout, key), np.int32).tobytes()
+            turns, parts = model.segment(word, passed, gaps)
+            known = turns, array("i", parts).tobytes()
             if len(memo) >= MEMO_WORDS:
                 memo.clear()
             if len(word) < 99:
-                memo[key, word] = known
-        ids.append(known)
+                memo[(word, *passed[:-1]) if len(passed) > 1 else word] = known
+        left = passed[-1] - known[0]
+        ids.append(known[1])
     return np.frombuffer(b"".join(ids), np.int32)
 
 
 def _segment_batches(batches: Iterator[pa.RecordBatch], path: str, dropout: float) -> Iterator[pa.RecordBatch]:
+    last, copy = None, 0
     for large in batches:
         for start in range(0, large.num_rows, ROWS_AT_ONCE):
             batch = large.slice(start, ROWS_AT_ONCE)
             texts, keys = batch["text"].to_pylist(), batch["key"].to_pylist()
-            ids = [encode_text(t, path, dropout, k) for t, k in zip(texts, keys)]
-            decode = _loaded(path, dropout)[0].decode
+            ids = []
+            for text, key in zip(texts, keys):
+                last, copy = key, copy + 1 if key == last else 0
+                ids.append(encode_text(text, path, dropout, key, copy))
+            decode = _loaded(path)[0].decode
             lengths = np.array([len(x) for x in ids], np.int32)
             columns = {
                 "doc_id": batch["doc_id"],
@@ -133,19 +202,16 @@ def _segment_batches(batches: Iterator[pa.RecordBatch], path: str, dropout: floa
             yield pa.RecordBatch.from_pydict(columns)
 
 
-def segment_documents(
-    docs: DataFrame, model_file: str, *, dropout: float = 0.1, seed: int = 0, streams: int = 1
-) -> DataFrame:
+def segment_documents(docs: DataFrame, model_file: str, *, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """``(doc_id, ids, n_tokens, decoded)`` for every document.
 
     ``model_file`` must be readable under the same path on every executor.
-    Documents are dealt by ``doc_id`` to ``streams`` keys, and a word has one segmentation
-    under each: change ``seed`` from epoch to epoch, or take more streams, which cost
-    as much more time.  ``decoded`` is the text read back from the ids and
-    equals the input.  Null and empty texts have no ids and an empty ``decoded``; a
-    repeated row gives the same ids; other columns are ignored.
+    Every occurrence of a word is segmented anew, by draws that depend on ``seed`` and the
+    document.  Copies of a row that follow one another, as mixing leaves them, differ too.
+    ``decoded`` is the text read back from the ids and equals the input.  Null and
+    empty texts have no ids and an empty ``decoded``; other columns are ignored.
     """
-    key = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(streams)) + seed * streams
+    key = F.xxhash64("doc_id", "text", F.lit(seed))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", key.alias("key")).mapInArrow(
         lambda batches: _segment_batches(batches, model_file, dropout),
         "doc_id long, ids array<int>, n_tokens int, decoded string",
