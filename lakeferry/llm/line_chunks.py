@@ -1,104 +1,78 @@
 """Remove passages of several lines that other documents hold as well.
 
-Lines are too common to compare one by one, and fixed blocks of lines shift as
-soon as a line is added.  So each text is cut where the content says so: after a
-line at which a rolling hash over the last few line hashes has its low bits zero.
-Equal passages then fall into equal chunks wherever they stand.  Of chunks that
-occur more than once in the corpus, the first occurrence stays and later ones go,
-once their bytes have been compared.
+Single lines are too common to remove, and fixed blocks of lines shift as soon as a
+line is added.  So a window of two lines moves through each text line by line.  A
+window whose two lines stood together earlier in the corpus is a repeat, and both
+lines go.  The windows of a longer passage overlap, so it goes from its first line to
+its last, wherever it stands; its first occurrence stays.
 
+Lines are compared by their SHA-256 digests, so no text has to be moved for it.
 Everything here is built-in column functions, so Spark runs it inside the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.llm.staging import staged
 from lakeferry.sources.files import read_source_table
 
-# Lines hold no line feed.  Two characters stand for each line break while chunks
-# are put together: a break within a chunk, or one where a new chunk begins.
-WITHIN = "\n "
-BETWEEN = "\n\n"
+# A line feed before a line that is not blank.
+NEXT_LINE = r"\n(?=[^\S\n]*\S)"
 
 
-def _add_earlier(rolling: Column, hashes: Column, back: int) -> Column:
-    """Take each line's predecessor ``back`` lines up into its rolling hash, rotated by as many bits."""
-    earlier = F.slice(F.concat(F.array_repeat(F.lit(0).cast("long"), back), hashes), 1, F.size(hashes))
-    return F.zip_with(
-        rolling,
-        earlier,
-        lambda r, h: r.bitwiseXOR(F.shiftleft(h, back).bitwiseOR(F.shiftrightunsigned(h, 64 - back))),
-    )
-
-
-def with_chunks(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), *, mean_lines: int = 4, window: int = 2) -> DataFrame:
-    """The columns ``keep`` and ``chunks``: each text's lines in content-defined chunks.
+def with_chunks(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``chunks``: each text's lines, with the blank lines that follow them.
 
-    ``mean_lines`` is a power of two.  Joined by line feeds the chunks are the text
-    again; a null text has null chunks.
+    Joined by line feeds the chunks are the text again; a null text has null chunks.
     """
-    lines = docs.select(*keep, F.split("text", "\n").alias("lines"))
-    hashed = lines.select(*keep, "lines", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"))
-    rolling = F.col("hashes")
-    for back in range(1, window):
-        rolling = _add_earlier(rolling, F.col("hashes"), back)
-    marked = F.zip_with(
-        "lines",
-        "rolling",
-        lambda line, r: F.concat(line, F.when(r.bitwiseAND(mean_lines - 1) == 0, BETWEEN).otherwise(WITHIN)),
-    )
-    joined = hashed.select(*keep, "lines", rolling.alias("rolling")).select(*keep, F.array_join(marked, "").alias("joined"))
-    # The last line needs no break after it.
-    whole = joined.select(*keep, F.expr("left(joined, length(joined) - 2)").alias("whole"))
-    return whole.select(
-        *keep, F.transform(F.split("whole", BETWEEN), lambda c: F.replace(c, F.lit(WITHIN), F.lit("\n"))).alias("chunks")
-    )
+    return docs.select(*keep, F.split("text", NEXT_LINE).alias("chunks"))
 
 
 def repeated_chunks(chunked: DataFrame) -> DataFrame:
-    """``(doc_id, place)`` of every multi-line chunk whose bytes stood earlier in the corpus.
+    """``(doc_id, place)`` of every line in a passage of two or more that stood earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, then a smaller place (from 1) in the text.
-    Hashes are counted first, so only the texts of chunks that seem to repeat are
-    stored and compared.
+    White space at the end of a line, and blank lines after it, make no difference.
+    A line may come more than once.
     """
-    placed = (
-        chunked.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode("chunks").alias("place", "chunk"))
-        .where(F.contains("chunk", F.lit("\n")))
-        .select("doc_id", (F.col("place") + 1).alias("place"), "chunk", F.xxhash64("chunk").alias("hash"))
+    bare = F.transform("chunks", lambda c: F.rtrim(c, F.lit(" \t\r\n")))
+    digests = F.transform(bare, lambda line: F.when(line != "", F.sha2(line, 256)))
+    lines = chunked.where(F.col("doc_id").isNotNull() & (F.size("chunks") > 1)).select("doc_id", digests.alias("digests"))
+    both = F.zip_with(
+        "digests", F.slice("digests", 2, F.size("digests")), lambda a, b: F.unhex(F.sha2(F.concat(a, b), 256))
+    )
+    windows = lines.select("doc_id", F.posexplode(both).alias("place", "window")).where(F.col("window").isNotNull())
+    windows = staged(windows.select("doc_id", (F.col("place") + 1).alias("place"), "window"), "windows")
+    first = windows.groupBy(F.col("window").alias("first_window")).agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times")
     )
-    common = placed.groupBy("hash").count().where(F.col("count") > 1).select(F.col("hash").alias("common"))
-    seen = staged(placed.join(common, F.col("hash") == F.col("common"), "left_semi"), "chunks")
-    first = seen.groupBy(F.col("hash").alias("first_hash"), F.col("chunk").alias("first_chunk")).agg(
-        F.min(F.struct("doc_id", "place")).alias("first")
+    later = windows.join(first.where(F.col("times") > 1), F.col("window") == F.col("first_window")).where(
+        F.struct("doc_id", "place") != F.col("first")
     )
-    same_bytes = (F.col("hash") == F.col("first_hash")) & (F.col("chunk") == F.col("first_chunk"))
-    return seen.join(first, same_bytes).where(F.struct("doc_id", "place") != F.col("first")).select("doc_id", "place")
+    # Of a line that follows itself, the first two belong to the first occurrence.
+    overlaps = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("place") == F.col("first.place") + 1)
+    start = F.col("place") + F.when(overlaps, 1).otherwise(0)
+    return later.select("doc_id", F.explode(F.sequence(start, F.col("place") + 1)).alias("place"))
 
 
-def drop_repeated_lines(
-    docs: DataFrame, *, mean_lines: int = 4, window: int = 2, length_column: str | None = "n_chars"
-) -> DataFrame:
-    """``docs`` with repeated multi-line chunks taken out of their texts.
+def drop_repeated_lines(docs: DataFrame, *, length_column: str | None = "n_chars") -> DataFrame:
+    """``docs`` with repeated passages of two or more lines taken out of their texts.
 
     Every row stays, with its columns; a text made up of repeats becomes empty.
     ``length_column``, where ``docs`` has it, follows the new text.  Null and empty
     texts, and rows without ``doc_id``, stay as they are.  Rows that repeat a
     ``doc_id`` count as one document.
     """
-    options = {"mean_lines": mean_lines, "window": window}
-    gone = repeated_chunks(with_chunks(docs, **options)).groupBy(F.col("doc_id").alias("changed_id"))
+    gone = repeated_chunks(with_chunks(docs)).groupBy(F.col("doc_id").alias("changed_id"))
     gone = gone.agg(F.collect_set("place").alias("gone_places"))
     row = docs.select("doc_id", "text", F.struct("*").alias("row"))
     changed = row.join(gone, F.col("doc_id") == F.col("changed_id"), "left").select(
         "row", "gone_places", F.when(F.col("gone_places").isNotNull(), F.col("text")).alias("text")
     )
     kept = F.array_except(F.sequence(F.lit(1), F.size("chunks")), F.col("gone_places"))
-    new = with_chunks(changed, ("row", "gone_places"), **options).select(
+    new = with_chunks(changed, ("row", "gone_places")).select(
         "row", F.array_join(F.transform(kept, lambda i: F.element_at("chunks", i)), "\n").alias("new_text")
     )
     replaced = {"text": F.col("new_text")}

@@ -27,6 +27,22 @@ def test_shifted_passage_goes_and_first_one_stays(documents):
     assert rows[2].n_chars == len(rows[2].text)
 
 
+def test_short_passages_go_up_to_their_edges(documents):
+    rows, expected = [], {}
+    for n in range(2, 7):
+        passage = [f"line {i} of passage {n}" for i in range(n)]
+        rows += [(n, "\n".join([f"start {n}", *passage, f"end {n}"])), (n + 10, "\n".join([f"a {n}", f"b {n}", *passage, f"c {n}"]))]
+        expected |= {n: rows[-2][1], n + 10: f"a {n}\nb {n}\nc {n}"}
+    assert {r.doc_id: r.text for r in line_chunks.drop_repeated_lines(documents(rows)).collect()} == expected
+
+
+def test_blank_and_single_lines(documents):
+    texts = ["a\n\nb\n \nc", "x\n\na\nb", "a\n\ny\n\nc\n", "\n\na", "\n\na", "r\nr\nr\nr\nend", "r\nr\nother"]
+    left = ["a\n\nb\n \nc", "x\n", "a\n\ny\n\nc\n", "\n\na", "\n\na", "r\nr\nend", "other"]
+    out = line_chunks.drop_repeated_lines(documents(list(enumerate(texts)))).collect()
+    assert [r.text for r in sorted(out, key=lambda r: r.doc_id)] == left
+
+
 def test_odd_rows(documents):
     text = "\n".join(f"row {i}" for i in range(20))
     docs = documents([(1, text), (1, text), (2, text), (None, text), (3, None), (4, ""), (5, "one line"), (6, "one line")])
