@@ -12,9 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from lakeferry.plans import api_health, contracts, lake, loads, market, prices, updates
+from lakeferry.plans import api_health, contracts, lake, loads, market, price_requests, prices, updates
 from lakeferry.session import build_session
 from lakeferry.streaming import jobs as streaming
+from lakeferry.streaming import requests as request_streams
 
 JOBS = {
     "contracts_enrich": contracts.run_enrich,
@@ -79,6 +80,14 @@ JOBS = {
     "customers_clean": contracts.run_clean_customers,
     "contracts_version_history": updates.run_version_history,
     "contracts_incremental_load": updates.run_load_changes,
+    "contracts_book_daily": updates.run_book_daily,
+    "contracts_totals_all_levels": contracts.run_totals_all_levels,
+    "price_requests_last_check": price_requests.run_requests_last_check,
+    "outage_price_requests": price_requests.run_outage_requests,
+    "api_stream_alerts": request_streams.run_stream_alerts,
+    "price_requests_stream_ready": request_streams.run_stream_ready,
+    "lake_compaction_plan": lake.run_compaction_plan,
+    "price_volatility_regimes": market.run_volatility_regimes,
     "watchlist_fetch_coverage": prices.run_watchlist_coverage,
     "price_json_scan": prices.run_json_scan,
     "prices_full_load": prices.run_full_load,

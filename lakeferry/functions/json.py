@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Objects with a repeated key are still JSON (the last value wins, as in most
-# parsers); Spark's VARIANT parser rejects them unless this is set.
+# parsers); Spark's VARIANT parsers reject them unless this is set.
 ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 LONG_BODY = 20_000_000
 # What ``schema_of_variant`` says of numbers, and of lists that hold numbers and nulls only.
@@ -31,10 +31,9 @@ def parse(body: Column | str) -> Column:
     text = F.col(body) if isinstance(body, str) else body
     mark = F.hex(F.xxhash64(text))
     pair = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
-    # The plain parser refuses strings of over 20 million characters; the general
-    # reader takes them, but not objects with repeated keys.
+    # The plain parser refuses strings of over 20 million characters; the general reader takes them.
     long = F.from_json(pair, "variant", {"maxStringLen": str(2**31 - 1)})
-    parsed = F.when(F.length(text) < LONG_BODY, F.try_parse_json(pair)).otherwise(long)
+    parsed = F.coalesce(F.try_parse_json(pair), F.when(F.length(text) >= LONG_BODY, long))
     whole = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(mark) & F.variant_get(parsed, "$[2]", "variant").isNull()
     return F.when(whole, F.variant_get(parsed, "$[0]", "variant"))
 
@@ -42,19 +41,11 @@ def parse(body: Column | str) -> Column:
 def with_parsed(df: DataFrame, body: str, name: str) -> DataFrame:
     """``df`` with ``name``, the parsed ``body`` (see ``parse``).
 
-    The column is added while repeated keys are allowed; Spark fixes that
-    choice when it analyses the expression, so the setting is restored at once.
+    This allows repeated keys in the session and leaves them allowed: the plain parser
+    notes the setting now, the one for very long strings when it runs.
     """
-    spark = df.sparkSession
-    before = spark.conf.get(ALLOW_DUPLICATE_KEYS, None)
-    spark.conf.set(ALLOW_DUPLICATE_KEYS, "true")
-    try:
-        return df.withColumn(name, parse(body))
-    finally:
-        if before is None:
-            spark.conf.unset(ALLOW_DUPLICATE_KEYS)
-        else:
-            spark.conf.set(ALLOW_DUPLICATE_KEYS, before)
+    df.sparkSession.conf.set(ALLOW_DUPLICATE_KEYS, "true")
+    return df.withColumn(name, parse(body))
 
 
 def field(v: Column, path: str) -> Column:

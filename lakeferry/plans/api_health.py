@@ -74,13 +74,18 @@ def quote_ready_daily(payloads: DataFrame) -> DataFrame:
 
 
 def outages(payloads: DataFrame) -> DataFrame:
-    """Every run of failing checks per endpoint, with its first check and the recovery.
+    """Every run of failing checks per endpoint, with its first check and the recovery."""
+    return failed_runs(api_ok(payloads))
+
+
+def failed_runs(checks: DataFrame) -> DataFrame:
+    """The outages in ``checks``, which have ``api``, ``checked_at``, ``payload_id`` and ``ok``.
 
     A failing check belongs to the outage after the passes counted before it.  Passes
     are counted per day first, so no window holds more than a day of one endpoint.
     """
     day = instant_utc_date(F.col("checked_at"))
-    checks = api_ok(payloads).select("api", day.alias("day"), "checked_at", "payload_id", F.col("ok").cast("long").alias("passed"))
+    checks = checks.select("api", day.alias("day"), "checked_at", "payload_id", F.col("ok").cast("long").alias("passed"))
     days = checks.groupBy(F.col("api").alias("on_api"), F.col("day").alias("on_day")).agg(F.sum("passed").alias("passes"))
     earlier = Window.partitionBy("on_api").orderBy("on_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("on_api", "on_day", F.coalesce(F.sum("passes").over(earlier), F.lit(0)).alias("before"))

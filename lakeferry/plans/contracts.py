@@ -83,20 +83,22 @@ def _composed(texts: pd.Series) -> pd.Series:
     return texts.str.normalize("NFC")
 
 
-def clean_customers(customers: DataFrame) -> DataFrame:
-    """Customers with texts that compare equal if they only differ in spacing or accent encoding.
+def clean_text(text: Column, upper: bool = False) -> Column:
+    """A text composed (Unicode form C), with single inner spaces and none around it, null if nothing is left.
 
-    Codes are upper-cased; texts are composed (Unicode form C), their white space is
-    made single and trimmed, and empty ones become null.  Spark has no function for
-    composing, so that step runs in Python, a batch at a time.
+    Spark has no function for composing, so that step runs in Python, a batch at a time.
     """
+    composed = _composed(F.upper(text) if upper else text)
+    return F.nullif(F.trim(F.regexp_replace(composed, WHITE_SPACE, " ")), F.lit(""))
 
-    def clean(name: str, upper: bool = False) -> Column:
-        text = _composed(F.upper(name) if upper else F.col(name))
-        return F.nullif(F.trim(F.regexp_replace(text, WHITE_SPACE, " ")), F.lit("")).alias(name)
 
+def clean_customers(customers: DataFrame) -> DataFrame:
+    """Customers with texts that compare equal if they only differ in spacing or accent encoding.
+
+    Codes are upper-cased as well.
+    """
     changed = {"FULLNAME": False, "CUSTTYPE": True, "STATUS": True, "USERMODIFY": False}
-    return customers.select(*(clean(c, changed[c]) if c in changed else F.col(c) for c in customers.columns))
+    return customers.select(*(clean_text(F.col(c), changed[c]).alias(c) if c in changed else F.col(c) for c in customers.columns))
 
 
 def duplicate_customer_ids(customers: DataFrame) -> DataFrame:
@@ -143,6 +145,23 @@ def top_customers(contracts: DataFrame, n: int = 10) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "CUSTID", "total_amount")
 
 
+def totals_all_levels(contracts: DataFrame) -> DataFrame:
+    """Contract count and amount for every combination of branch, customer type and status, with all subtotals.
+
+    ``level`` names the columns totalled by, which tells a null value from a subtotal.
+    Codes are cleaned after a first total by their raw forms, of which there are few.
+    """
+    by = ["BRID", "CUSTTYPE", "STATUS"]
+    raw = contracts.groupBy(*by).agg(F.count("*").alias("n"), F.sum("AMOUNT").alias("amount"))
+    clean = raw.select("BRID", *(clean_text(F.col(c), upper=True).alias(c) for c in by[1:]), "n", "amount")
+    totals = clean.cube(*by).agg(
+        F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in by)).alias("level"),
+        F.sum("n").alias("n_contracts"),
+        F.sum("amount").alias("total_amount"),
+    )
+    return totals.select("level", *by, "n_contracts", "total_amount")
+
+
 def daily_totals(contracts: DataFrame) -> DataFrame:
     """Count, null-amount count and amount per local creation day."""
     return contracts.groupBy(local_day(F.col("CREATEDATE")).alias("day")).agg(
@@ -314,6 +333,11 @@ def run_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return top_customers(contracts)
 
 
+def run_totals_all_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract totals by branch, customer type and status, with every subtotal and the grand total."""
+    return totals_all_levels(read_source_table(spark, folder, "contracts"))
+
+
 def run_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Contract count, null amounts and summed amount per local creation day."""
     (contracts,) = _tables(spark, folder, "contracts")

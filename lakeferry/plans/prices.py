@@ -121,16 +121,20 @@ def normalized_symbol(c: Column) -> Column:
     return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def response_outcomes(responses: DataFrame) -> DataFrame:
-    """Count of fetch outcomes per requested symbol."""
-    d = with_docs(responses)
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """Responses with ``outcome``: no_body, not_json, no_result or doc."""
     outcome = (
         F.when(F.col("body").isNull(), F.lit("no_body"))
         .when(F.col("__json").isNull(), F.lit("not_json"))
         .when(F.col("__doc").isNull(), F.lit("no_result"))
         .otherwise(F.lit("doc"))
     )
-    return d.groupBy(normalized_symbol(F.col("symbol")).alias("symbol"), outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+    return with_docs(responses).withColumn("outcome", outcome)
+
+
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """Count of fetch outcomes per requested symbol."""
+    return with_outcome(responses).groupBy(normalized_symbol(F.col("symbol")).alias("symbol"), "outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
 # ---------------------------------------------------------------- flattening

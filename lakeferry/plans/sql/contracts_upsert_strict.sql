@@ -1,9 +1,6 @@
--- Contracts upserted with the latest change per contract of extract 21
--- (rows tying on UPDATED_AT: the greatest row, nulls lowest).
+-- Contracts upserted with the latest changes of extract 21 (a contract whose latest changes tie appears repeatedly).
 WITH u AS (SELECT DISTINCT * FROM contract_updates WHERE BATCH_ID = 21 AND CONTRACTNO IS NOT NULL),
-w AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY CONTRACTNO ORDER BY UPDATED_AT DESC, CUSTID DESC NULLS LAST, BRID DESC NULLS LAST,
-                                                                   CUSTTYPE DESC NULLS LAST, STATUS DESC NULLS LAST, AMOUNT DESC NULLS LAST,
-                                                                   CREATEDATE DESC NULLS LAST) = 1)
+w AS (SELECT * FROM u QUALIFY rank() OVER (PARTITION BY CONTRACTNO ORDER BY UPDATED_AT DESC) = 1)
 SELECT CONTRACTNO, CUSTID, BRID, CUSTTYPE, STATUS, AMOUNT, CREATEDATE FROM contracts c
 WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.CONTRACTNO = c.CONTRACTNO)
 UNION ALL

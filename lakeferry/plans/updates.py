@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.calendar import local_day
 from lakeferry.operators.merge import latest_per_key, unique_winner_per_key, upsert, validate_unique_keys
-from lakeferry.plans.contracts import AS_OF, CONTRACT_COLUMNS, enrich_contracts
+from lakeferry.plans.contracts import AS_OF, CONTRACT_COLUMNS, clean_text, enrich_contracts
 from lakeferry.plans.loads import ENRICHED_TABLE, load_contracts, split_fit
 from lakeferry.session import run_dir
 from lakeferry.sinks.files import write_parquet, write_partitioned
@@ -170,6 +170,27 @@ def run_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return version_history(contracts, updates)
 
 
+def book_daily(versions: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Number and amount of contracts per branch and status as they stood at the end of each day from ``first`` to ``last``.
+
+    A version counts on every day that ends while it is valid and after the contract was
+    created.  Codes are cleaned after a first total by their raw forms, of which there are few.
+    """
+    # The first day that ends after a time is that time's own day.
+    begins = F.greatest(F.to_date("valid_from"), F.to_date("CREATEDATE"), F.lit(first))
+    # A version that begins exactly at midnight isn't valid yet when the day before ends.
+    ends = F.least(F.date_sub(F.to_date("valid_to"), 1), F.lit(last))
+    days = F.when(begins <= ends, F.sequence(begins, ends))
+    raw = versions.select(F.explode(days).alias("day"), "BRID", "STATUS", "AMOUNT").groupBy("day", "BRID", "STATUS")
+    totals = raw.agg(F.count("*").alias("n"), F.sum("AMOUNT").alias("amount")).withColumn("STATUS", clean_text(F.col("STATUS"), upper=True))
+    return totals.groupBy("day", "BRID", "STATUS").agg(F.sum("n").alias("n_contracts"), F.sum("amount").alias("total_amount"))
+
+
+def run_book_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The contract book at the end of each day that has a change extract."""
+    return book_daily(run_version_history(spark, folder), dt.date(2024, 8, 1), dt.date(2024, 8, 21))
+
+
 def load_changes(spark: SparkSession, updates: DataFrame, customers: DataFrame, lake: str, warehouse) -> DataFrame:
     """Bring the enriched warehouse table up to date, replacing the rows of changed contracts only.
 

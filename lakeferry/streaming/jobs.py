@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from lakeferry.operators.joins import DEFAULT_HOT_ROWS
 from lakeferry.operators.merge import latest_per_key
@@ -37,7 +38,9 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, pattern: str
     return reader.parquet(folder)
 
 
-def _run(query) -> None:
+def run_to_end(writer: DataStreamWriter) -> None:
+    """Start a query, let it take all rows there are now, and wait for it."""
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -70,7 +73,7 @@ def stream_enrich(contracts: DataFrame, customers: DataFrame, sink: str, checkpo
         finally:
             batch.unpersist()
 
-    _run(contracts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_to_end(contracts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
 def read_enriched_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -91,8 +94,7 @@ def stream_complete(aggregated: DataFrame, target: str, checkpoint: str) -> None
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_parquet(batch, target)
 
-    q = aggregated.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    _run(q.trigger(availableNow=True).start())
+    run_to_end(aggregated.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
 def stream_daily_totals(contracts: DataFrame, target: str, checkpoint: str) -> None:
@@ -147,8 +149,7 @@ def stream_price_history(spark: SparkSession, responses: DataFrame, table: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         merge_history(spark, batch, table, f"{checkpoint}_merge_staging", batch_id)
 
-    q = responses.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    _run(q.trigger(availableNow=True).start())
+    run_to_end(responses.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
 # ------------------------------------------------------------------- runners

@@ -233,3 +233,11 @@ def test_split_fit_quarantines_each_broken_rule(spark):
         "FULLNAME": ("VARCHAR2(255)", 1, 2),
         "USERMODIFY": ("VARCHAR2(255)", 1, 0),
     }
+
+
+def test_bodies_of_every_length_are_judged_alike(spark):
+    """Made-up bodies with a repeated key: short, long in all, and with one very long string."""
+    bodies = ['{"a": 1, "a": 2}', '{"a": 1, "a": 2' + " " * 20_000_001 + "}", '{"a": 1, "a": 2, "b": "' + "x" * 20_000_001 + '"}']
+    rows = spark.createDataFrame([(b + end,) for b in bodies for end in ("", " x")], "body string")
+    found = J.with_parsed(rows, "body", "v").select(F.try_variant_get("v", "$.a", "int")).collect()
+    assert [r[0] for r in found] == [2, None] * 3
