@@ -12,11 +12,11 @@ from lakeferry.llm.staging import staged
 def _hook(directed: DataFrame, to_smaller: bool) -> DataFrame:
     """Tie the neighbours of every node to the smallest node around it.
 
-    ``directed`` has ``(node, near)``.  The smallest neighbour is a partial
-    aggregate; the join that follows is one Spark can split where a node has very
-    many neighbours.
+    ``directed`` has ``(node, near)``.  The smallest neighbours are written and read
+    back, so that both sides are shuffled for the join and Spark can split a node with
+    very many neighbours.
     """
-    least = directed.groupBy(F.col("node").alias("centre")).agg(F.min("near").alias("least"))
+    least = staged(directed.groupBy(F.col("node").alias("centre")).agg(F.min("near").alias("least")), "least")
     tied = directed.join(least, F.col("node") == F.col("centre"))
     if to_smaller:
         out = tied.select(F.explode(F.array("node", "near")).alias("a"), F.col("least").alias("b"))

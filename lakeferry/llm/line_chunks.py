@@ -48,7 +48,9 @@ def repeated_chunks(chunked: DataFrame) -> DataFrame:
     first = windows.groupBy(F.col("window").alias("first_window")).agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times")
     )
-    later = windows.join(first.where(F.col("times") > 1), F.col("window") == F.col("first_window")).where(
+    # Read from files, both sides are shuffled for the join, so Spark can split a very common window.
+    first = staged(first.where(F.col("times") > 1), "first-windows")
+    later = windows.join(first, F.col("window") == F.col("first_window")).where(
         F.struct("doc_id", "place") != F.col("first")
     )
     # Of a line that follows itself, the first two belong to the first occurrence.

@@ -26,7 +26,7 @@ from lakeferry.llm.staging import staged
 
 FANOUT = 8
 # Neighbouring leaves of a group that one task proves together.
-LEAVES_AT_ONCE = FANOUT**5
+LEAVES_AT_ONCE = FANOUT**4
 # Number of the tree whose leaves are the roots of the groups' trees.
 TOP_TREE = -1
 
@@ -187,5 +187,6 @@ def check_rows(rows: DataFrame, fields: Sequence[str], received: dict[str, str],
         row_digest(fields).alias("leaf"),
         row_digest([received.get(f, f) for f in fields]).alias("received"),
     )
-    manifest = build_manifest(digests, "group", [order])
+    # Sorting looks at its input twice, and the texts should be hashed once.
+    manifest = build_manifest(staged(digests, "digests"), "group", [order])
     return prove(manifest, manifest.leaves.drop("group"), "received").drop("tree", "place", "size", "received")

@@ -70,6 +70,8 @@ def leaf_budgets(leaves: DataFrame, tree: list[str], weights: Weights, total: in
     """``tree`` columns, ``tokens`` and ``grant`` of every leaf; ``leaves`` has its ``tokens``."""
     if total is None:
         total = leaves.agg(F.sum("tokens")).first()[0] or 0
+    for level in range(1, len(tree) + 1):  # what has no weight can take nothing
+        leaves = leaves.where(_weight(tree[:level], weights) > 0)
     above = leaves.select(*tree, "tokens", F.lit(float(total)).alias("budget"))
     for level in range(1, len(tree) + 1):
         path = tree[:level]

@@ -76,6 +76,11 @@ def _covered(first: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(first, minlength=end.max() + 1) - np.bincount(end, minlength=end.max() + 1))
 
 
+def _next_power(vectors: np.ndarray) -> np.ndarray:
+    """The power of two above each vector's length."""
+    return np.ldexp(1.0, np.frexp(np.linalg.norm(vectors, axis=1))[1])
+
+
 def _best(queries: pd.DataFrame, block: pd.DataFrame, k: int, n_cells: int) -> pd.DataFrame:
     """The ``k`` best vectors of one block for each query, among the cells it has met."""
     if not len(queries) or not len(block):
@@ -85,11 +90,11 @@ def _best(queries: pd.DataFrame, block: pd.DataFrame, k: int, n_cells: int) -> p
     vectors = np.stack(block["embedding"].to_numpy()).astype(float)
     asked = np.stack(queries["embedding"].to_numpy()).astype(float)
     met = np.unpackbits(np.stack([np.frombuffer(c, np.uint8) for c in queries["cells"]]), axis=1, count=n_cells)
-    # A matrix product may round equal vectors apart, so scores are rounded for the choice
-    # and summed up again, pair by pair, for the result.
-    product = asked @ vectors.T
-    size = np.abs(product).max()
-    rough = np.round(product / (size or 1.0), 12)
+    # A matrix product may round equal vectors apart, so scores are rounded for the choice,
+    # to a step that follows from the lengths of the two vectors, and summed up again, pair
+    # by pair, for the result.
+    step = np.ldexp(_next_power(asked)[:, None] * _next_power(vectors)[None, :], -40)
+    rough = np.round(asked @ vectors.T / step) * step
     rough[(met[:, block["cell"].to_numpy()] == 0) | (own[:, None] == ids[None, :])] = -np.inf
     if len(ids) > k:
         least = -np.partition(-rough, k - 1, axis=1)[:, k - 1 : k]

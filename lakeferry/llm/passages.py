@@ -3,10 +3,11 @@
 A gear hash rolls over the bytes of a text, and the text is cut wherever some of its
 bits are zero.  They depend on the last 13 bytes only, so text inserted elsewhere
 never moves a cut, and equal passages fall into equal chunks but for their edges.
-Chunks are known by 64-bit digests.  A chunk is repeated if a document with a smaller
-id has it, or if it stood earlier in the same text.  Short chunks may repeat by chance:
-only unbroken runs of repeated chunks that are long enough go, so two digests that
-clash by accident do no harm either.
+
+Single chunks are a few words long and may repeat by chance.  So every two neighbouring
+chunks are known by a 64-bit digest, with the place where they first stood together: in
+the document with the smallest id, or earlier in the same text.  Only a run of such pairs
+that stood in one document in just this order, and is long enough, is a repeat and goes.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ GEAR = np.random.default_rng(20).integers(0, 2**16, 256, dtype=np.uint16)
 # Bits 8 to 12 of the hash decide: one place in 32 is a cut, after a look at 13 bytes.
 SHIFT, MASK, WINDOW = np.uint16(8), np.uint16(31), 13
 ROWS_AT_ONCE = 200
+# Where addresses within the text at hand begin, beyond those of other documents.
+OWN = 2**62
 
 
 def cuts(data: np.ndarray) -> np.ndarray:
@@ -39,7 +42,10 @@ def cuts(data: np.ndarray) -> np.ndarray:
 
 
 def chunk_texts(texts: list[str | None]) -> Iterator[tuple[bytes, list[int], list[int]]]:
-    """For each text its bytes, where its chunks begin and end, and their digests."""
+    """For each text its bytes, where its chunks begin and end, and a digest of every two neighbouring chunks.
+
+    A text of one chunk has the digest of that chunk.
+    """
     encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     ends = np.cumsum([len(b) for b in encoded])
     all_cuts = cuts(np.frombuffer(b"".join(encoded), np.uint8))
@@ -49,7 +55,7 @@ def chunk_texts(texts: list[str | None]) -> Iterator[tuple[bytes, list[int], lis
         own = all_cuts[first:last] - before
         # The first cuts would depend on the text before this one.
         edges = [0, *own[(own >= WINDOW) & (own < len(data))].tolist(), len(data)] if data else [0]
-        yield data, edges, [xxhash.xxh3_64_intdigest(data[a:b]) - 2**63 for a, b in zip(edges, edges[1:])]
+        yield data, edges, [xxhash.xxh3_64_intdigest(data[a:b]) - 2**63 for a, b in zip(edges, edges[2:] or edges[1:])]
         before = end
 
 
@@ -57,24 +63,48 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for large in batches:
         for start in range(0, large.num_rows, ROWS_AT_ONCE):
             batch = large.slice(start, ROWS_AT_ONCE)
-            own = [list(dict.fromkeys(digests)) for _, _, digests in chunk_texts(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "digests": pa.array(own, pa.list_(pa.int64()))})
-
-
-def without_repeats(data: bytes, edges: list[int], digests: list[int], known: set[int], min_run: int) -> bytes:
-    """``data`` without runs of at least ``min_run`` bytes of chunks that are known or stood before."""
-    seen: set[int] = set()
-    kept, run = [], 0  # where the current run of repeated chunks began
-    for place, digest in enumerate([*digests, None]):
-        if digest is not None and (digest in known or digest in seen):
-            continue
-        if edges[place] - edges[run] < min_run:
-            kept.append(data[edges[run] : edges[place]])
-        if digest is not None:
-            kept.append(data[edges[place] : edges[place + 1]])
-            seen.add(digest)
-        run = place + 1
-    return b"".join(kept)
+            own = [dict(zip(reversed(digests), range(len(digests) - 1, -1, -1))) for _, _, digests in chunk_texts(batch["text"].to_pylist())]
+            columns = {
+                "doc_id": batch["doc_id"],
+                "digest": pa.array([list(pairs) for pairs in own], pa.list_(pa.int64())),
+                "place": pa.array([list(pairs.values()) for pairs in own], pa.list_(pa.int32())),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def repeated_runs(edges: list[int], digests: list[int], known: dict[int, int], min_run: int) -> list[tuple[int, int]]:
+    """Where the runs of at least ``min_run`` bytes that stood elsewhere, or earlier in this text, begin and end.
+
+    ``known`` gives pairs of chunks the address where they stood first; addresses in a row
+    mean neighbours in one document.  A pair that stood first somewhere else doesn't end a
+    run, as long as the pairs around it cover its chunks.
+    """
+    ends = edges[2:] or edges[1:]
+    seen: dict[int, int] = {}
+    latest: dict[int, list[int]] = {}  # by how far the address is ahead, a run's first and last pair
+    runs = []
+    for place, digest in enumerate(digests):
+        for address in (known.get(digest), seen.get(digest)):
+            if address is None:
+                continue
+            run = latest.get(address - place)
+            if run and place - run[1] <= 2:
+                run[1] = place
+            else:
+                latest[address - place] = run = [place, place]
+                runs.append(run)
+        seen[digest] = OWN + place
+    stretches = ((edges[first], ends[last]) for first, last in runs)
+    return sorted((begin, end) for begin, end in stretches if end - begin >= min_run)
+
+
+def without(data: bytes, stretches: list[tuple[int, int]]) -> bytes:
+    """``data`` without some stretches, in order of where they begin; they may overlap."""
+    kept, done = [], 0
+    for begin, end in stretches:
+        kept.append(data[done : max(begin, done)])
+        done = max(end, done)
+    return b"".join([*kept, data[done:]])
 
 
 def _clean(batches: Iterator[pa.RecordBatch], min_run: int) -> Iterator[pa.RecordBatch]:
@@ -83,26 +113,29 @@ def _clean(batches: Iterator[pa.RecordBatch], min_run: int) -> Iterator[pa.Recor
             batch = large.slice(start, ROWS_AT_ONCE)
             texts = batch["text"].to_pylist()
             found, gone = [], []
-            for text, known, parts in zip(texts, batch["known"], chunk_texts(texts)):
-                new = without_repeats(*parts, set(known.as_py() or ()), min_run).decode("utf-8", "surrogatepass")
+            for text, common, addresses, (data, edges, digests) in zip(texts, batch["digest"], batch["address"], chunk_texts(texts)):
+                known = dict(zip(common.as_py() or (), addresses.as_py() or ()))
+                new = without(data, repeated_runs(edges, digests, known, min_run)).decode("utf-8", "surrogatepass")
                 found.append(None if text is None else new)
                 gone.append(len(text or "") - len(new))
             columns = {"doc_id": batch["doc_id"], "text": pa.array(found, pa.string()), "n_removed": pa.array(gone, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
 
-def repeated_digests(docs: DataFrame) -> DataFrame:
-    """``(known_id, known)``: per document the digests that a smaller ``doc_id`` has too."""
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """``(known_id, known)``: per document the pairs of chunks that a smaller ``doc_id`` has too, with their addresses."""
     own = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    rows = staged(own.mapInArrow(_digests, "doc_id long, digests array<long>"), "digests")
-    chunks = rows.select("doc_id", F.explode("digests").alias("digest"))
+    rows = staged(own.mapInArrow(_digests, "doc_id long, digest array<long>, place array<int>"), "digests")
+    pairs = rows.select("doc_id", F.explode(F.arrays_zip("digest", "place")).alias("pair")).select("doc_id", "pair.*")
     common = (
-        chunks.groupBy(F.col("digest").alias("common"))
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        pairs.groupBy(F.col("digest").alias("common"))
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.min_by("place", "doc_id").alias("place"))
         .where(F.col("first_id") < F.col("last_id"))
+        .select("common", "first_id", (F.shiftright(F.xxhash64("first_id"), 2) + F.col("place")).alias("address"))
     )
-    later = chunks.join(common, (F.col("digest") == F.col("common")) & (F.col("doc_id") > F.col("first_id")))
-    return later.groupBy(F.col("doc_id").alias("known_id")).agg(F.collect_set("digest").alias("known"))
+    # Read from files, both sides are shuffled for the join, so Spark can split a very common pair.
+    later = pairs.join(staged(common, "common-pairs"), (F.col("digest") == F.col("common")) & (F.col("doc_id") > F.col("first_id")))
+    return later.groupBy(F.col("doc_id").alias("known_id")).agg(F.collect_list(F.struct("digest", "address")).alias("known"))
 
 
 def drop_repeated_passages(docs: DataFrame, *, min_run: int = 64) -> DataFrame:
@@ -114,8 +147,8 @@ def drop_repeated_passages(docs: DataFrame, *, min_run: int = 64) -> DataFrame:
     count as one document; rows without one lose only what they repeat themselves.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    both = texts.join(repeated_digests(texts), F.col("doc_id") == F.col("known_id"), "left")
-    return both.select("doc_id", "text", "known").mapInArrow(
+    both = texts.join(repeated_pairs(texts), F.col("doc_id") == F.col("known_id"), "left")
+    return both.select("doc_id", "text", "known.digest", "known.address").mapInArrow(
         lambda batches: _clean(batches, min_run), "doc_id long, text string, n_removed long"
     )
 

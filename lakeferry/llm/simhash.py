@@ -240,7 +240,8 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_distance: int = 2)
     classes = prints.join(groups, F.col("first_id") == F.col("node"), "left").select(
         F.col("bits").alias("class_bits"), F.coalesce("component", "first_id").alias("component_id")
     )
-    return marks.join(classes, F.col("bits") == F.col("class_bits")).select(
+    # Read from files, both sides are shuffled for the join, so Spark can split a very common fingerprint.
+    return marks.join(staged(classes, "classes"), F.col("bits") == F.col("class_bits")).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )
 

@@ -44,11 +44,18 @@ MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
 @lru_cache(maxsize=1)
-def _loaded(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _loaded(path: str) -> tuple[Tokenizer, re.Pattern, dict[str, bytes]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer, {}
+    added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    return tokenizer, re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})"), {}
+
+
+def _words(text: str, added: re.Pattern) -> list[str]:
+    """The words of a text, in which the names of added tokens are words of their own."""
+    if not added.search(text):
+        return WORD.findall(text)
+    return [w for i, part in enumerate(added.split(text)) for w in ([part] if i % 2 else WORD.findall(part))]
 
 
 def _encode_words(words: list[str], tokenizer: Tokenizer, kind: str) -> dict[str, bytes]:
@@ -68,14 +75,14 @@ def encode_texts(texts: list[str | None], path: str, end_id: int) -> list[np.nda
     """The ids of whole texts, each with ``end_id`` after it, two bytes each if that is enough.
 
     Every distinct word goes through the tokenizer once; a text's ids are those of
-    its words in a row.
+    its words in a row.  The name of an added token in a text stands for that token.
     """
-    tokenizer, memo = _loaded(path)
+    tokenizer, added, memo = _loaded(path)
     kind = "<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "<u4"
     end = np.array([end_id], kind).tobytes()
     out = []
     for start in range(0, len(texts), TEXTS_AT_ONCE):
-        split = [WORD.findall(t) if t else [] for t in texts[start : start + TEXTS_AT_ONCE]]
+        split = [_words(t, added) if t else [] for t in texts[start : start + TEXTS_AT_ONCE]]
         if len(memo) >= MEMO_WORDS:
             memo.clear()
         if new := [w for w in set().union(*split) if w not in memo]:

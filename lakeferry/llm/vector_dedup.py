@@ -3,7 +3,7 @@
 Each tree splits the vectors again and again by a random direction at a random
 place near the middle.  Vectors close to a split go to both sides, so that near ones
 stay together, and several trees make up for the few that still part.  Vectors that
-meet in a leaf are compared exactly.
+meet in a leaf are compared exactly.  Equal vectors are compared as one and counted as many.
 
 A pair may meet in many leaves but is counted in one: every vector carries the list
 of its leaves, and the pair belongs to the first leaf both have.  So a leaf returns
@@ -108,29 +108,13 @@ def _compare(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     near &= _first_meeting(rows, rows["leaf"].iloc[0])
     ids = rows["vec_id"].to_numpy()
     root = stars(len(rows), *np.nonzero(np.triu(near)))
-    links = near.sum(1)
+    links = near @ rows["copies"].to_numpy()
     return pd.DataFrame({"vec_id": ids, "tied_to": ids[root], "links": links})[links > 0]
 
 
-def near_vectors(
-    table: DataFrame, *, min_cosine: float = 0.98, trees: int = 4, sample_rows: int = 20_000, seed: int = 0
-) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)`` for every row of ``table``.
-
-    Two vectors with equal labels are linked if their cosine, in double precision, is
-    at least ``min_cosine``.  ``n_links`` counts the other vectors linked directly,
-    ``component_id`` is the smallest ``vec_id`` reachable, ``kept`` says whether that is
-    the vector itself.  Vectors without a label, and those ``usable_vectors`` leaves
-    out, have no links.  Rows that repeat a ``vec_id`` count as one vector and get the
-    same result.
-
-    Splits are chosen on ``sample_rows`` vectors.  A leaf that holds very many rows all
-    the same, such as a dense cluster, is compared in pairs of blocks.
-    """
-    labelled = table.where(F.col("label").isNotNull())
-    rows = staged(usable_vectors(labelled, "label"), "vectors")
+def _leaf_links(rows: DataFrame, dim: int, min_cosine: float, trees: int, sample_rows: int, seed: int) -> DataFrame:
+    """Links among ``rows``, vectors of ``dim`` numbers: sums and stars from all leaves of a new forest."""
     sample = sample_vectors(rows, sample_rows, seed)
-    dim = sample.shape[1]
     n_rows = rows.count()
     rng = np.random.default_rng(seed)
     unit = sample / np.maximum(np.linalg.norm(sample, axis=1, keepdims=True), 1e-300)
@@ -149,40 +133,69 @@ def near_vectors(
             ends = np.cumsum(np.bincount(member, minlength=len(batch)))[:-1]
             yield batch.assign(leaves=np.split(leaf[order], ends))
 
-    usual = rows.where(F.size("embedding") == dim)
-    layout = "vec_id long, label int, embedding array<float>, leaves array<long>"
-    layout = layout.replace("int", rows.schema["label"].dataType.simpleString(), 1)
-    layout = layout.replace("array<float>", rows.schema["embedding"].dataType.simpleString())
-    placed = staged(usual.mapInPandas(place, layout), "placed")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    placed = staged(rows.mapInPandas(place, f"{fields}, leaves array<long>"), "placed")
     spread = placed.select("*", F.explode("leaves").alias("leaf"))
     blocks = spread.groupBy(F.col("label").alias("l"), F.col("leaf").alias("f")).agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
     )
-    sized = spread.join(blocks, (F.col("label") == F.col("l")) & (F.col("leaf") == F.col("f")))
+    # Read from files, both sides are shuffled for the join, so Spark can split a crowded leaf.
+    sized = spread.join(staged(blocks, "leaf-blocks"), (F.col("label") == F.col("l")) & (F.col("leaf") == F.col("f")))
     own = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.col("blocks")).cast("int")
     paired = sized.withColumn("own", own).select(
-        "vec_id", "label", "embedding", "leaves", "leaf", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")
+        *rows.columns, "leaves", "leaf", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")
     )
     units = paired.withColumn("block", F.least("own", "with")).withColumn("other", F.greatest("own", "with"))
-    found = staged(
+    return staged(
         units.groupBy("label", "leaf", "block", "other").applyInPandas(
             lambda unit: _compare(unit, min_cosine), "vec_id long, tied_to long, links long"
         ),
         "links",
     )
+
+
+def near_vectors(
+    table: DataFrame, *, min_cosine: float = 0.98, trees: int = 4, sample_rows: int = 20_000, seed: int = 0
+) -> DataFrame:
+    """``(vec_id, n_links, component_id, kept)`` for every row of ``table``.
+
+    Two vectors with equal labels and lengths are linked if their cosine, in double
+    precision, is at least ``min_cosine``.  ``n_links`` counts the other vectors linked
+    directly, ``component_id`` is the smallest ``vec_id`` reachable, ``kept`` says whether
+    that is the vector itself.  Vectors without a label, and those ``usable_vectors``
+    leaves out, have no links.  Rows that repeat a ``vec_id`` count as one vector and get
+    the same result.
+
+    Of equal vectors one is compared, so a mass of copies costs no more than a count.
+    Every length, of which a table has few, gets trees of its own, with splits chosen on
+    ``sample_rows`` vectors.  A leaf that holds very many rows all the same, such as a
+    dense cluster, is compared in pairs of blocks.
+    """
+    labelled = table.where(F.col("label").isNotNull())
+    rows = staged(usable_vectors(labelled, "label"), "vectors")
+    equal = rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    distinct = staged(equal, "distinct-vectors")
+    size = F.size("embedding")
+    found = table.sparkSession.createDataFrame([], "vec_id long, tied_to long, links long")
+    for dim in sorted(r[0] for r in distinct.select(size).distinct().collect()):
+        found = found.union(_leaf_links(distinct.where(size == dim), dim, min_cosine, trees, sample_rows, seed))
     counts = found.groupBy(F.col("vec_id").alias("linked_id")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("tied_to").alias("b")))
-    linked = counts.join(groups, F.col("linked_id") == F.col("node"))
-    component = F.coalesce("component", "vec_id")
-    return (
-        table.select("vec_id")
-        .join(linked, F.col("vec_id") == F.col("linked_id"), "left")
-        .select(
-            "vec_id",
-            F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-            component.alias("component_id"),
-            F.col("vec_id").eqNullSafe(component).alias("kept"),
-        )
+    linked = staged(counts.join(groups, F.col("linked_id") == F.col("node")), "linked-vectors")
+
+    first = distinct.withColumnRenamed("vec_id", "first_id")
+    members = rows.join(first, ["label", "embedding"]).join(linked, F.col("first_id") == F.col("linked_id"), "left")
+    members = members.select(
+        F.col("vec_id").alias("member_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "first_id").alias("component_id"),
+    )
+    component = F.coalesce(members["component_id"], table["vec_id"])
+    return table.join(members, table["vec_id"] == F.col("member_id"), "left").select(
+        table["vec_id"],
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        table["vec_id"].eqNullSafe(component).alias("kept"),
     )
 
 

@@ -10,14 +10,17 @@ def brute_budgets(leaves, weights, total, max_epochs):
     """Hand a budget down level by level, dealing out what full children leave until nothing moves."""
     out = {}
 
+    def has_weight(leaf):
+        return all(weights.get(leaf[:n], 1.0) > 0 for n in range(1, len(leaf) + 1))
+
     def capacity(path):
-        return sum(t for leaf, t in leaves.items() if leaf[: len(path)] == path) * max_epochs
+        return sum(t for leaf, t in leaves.items() if leaf[: len(path)] == path and has_weight(leaf)) * max_epochs
 
     def down(path, budget):
         if len(path) == len(next(iter(leaves))):
             out[path] = budget
             return
-        children = sorted({leaf[: len(path) + 1] for leaf in leaves if leaf[: len(path)] == path})
+        children = sorted({leaf[: len(path) + 1] for leaf in leaves if leaf[: len(path)] == path and has_weight(leaf)})
         grant = dict.fromkeys(children, 0.0)
         left = budget
         while left > 1e-9:
@@ -39,8 +42,8 @@ def brute_budgets(leaves, weights, total, max_epochs):
 
 @pytest.mark.parametrize("total", [0, 500, 2000, 100_000])
 def test_budgets_match_repeated_sharing(spark, total):
-    leaves = {("w", "en", "a"): 400, ("w", "en", "b"): 10, ("w", "de", "c"): 20, ("b", "en", "d"): 30, ("b", "fr", "e"): 5, ("z", "en", "f"): 99}
-    weights = {("w",): 3.0, ("z",): 0.0, ("w", "en"): 1.0, ("w", "de"): 4.0, ("w", "en", "b"): 9.0}
+    leaves = {("w", "en", "a"): 400, ("w", "en", "b"): 10, ("w", "de", "c"): 20, ("b", "en", "d"): 30, ("b", "fr", "e"): 5, ("z", "en", "f"): 99, ("w", "de", "g"): 5000}
+    weights = {("w",): 3.0, ("z",): 0.0, ("w", "en"): 1.0, ("w", "de"): 4.0, ("w", "en", "b"): 9.0, ("w", "de", "g"): 0.0}
     rows = spark.createDataFrame([(*k, v) for k, v in leaves.items()], "x string, y string, z string, tokens long")
     found = {(r.x, r.y, r.z): r.grant for r in mixing.leaf_budgets(rows, ["x", "y", "z"], weights, total, 2).collect()}
     assert found == pytest.approx(brute_budgets(leaves, weights, total, 2), abs=1e-6)

@@ -11,7 +11,6 @@ from lakeferry.llm import token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(FILE)
-TOKENIZER.encode_special_tokens = True
 
 
 @settings(max_examples=300, deadline=None)
@@ -21,6 +20,12 @@ def test_words_give_the_ids_of_the_text(text):
     assert token_files.encode_texts([text], FILE, 2)[0].tolist() == expected
 
 
+def test_names_of_added_tokens_stand_for_them():
+    for text in ("a <|endoftext|> b", "a  <|endoftext|><|endoftext|>b<|endoftext", "<|endoftext|>", "a\n\n<|endoftext|>\n"):
+        expected = [*TOKENIZER.encode(text, add_special_tokens=False).ids, 2]
+        assert 50256 in expected and token_files.encode_texts([text], FILE, 2)[0].tolist() == expected
+
+
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), max_size=40))
 def test_codes_round_trip(ranks):
     control, codes = token_files.pack(np.array(ranks, np.uint32))

@@ -71,6 +71,26 @@ def test_all_cells_give_the_exact_answer(spark, vectors):
         assert [r.vec_id for r in rows if r.query_id == q] == order
 
 
+def test_equal_vectors_of_any_length_are_linked_and_compared_once(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(vector_dedup, "_leaf_links", lambda rows, *args, real=vector_dedup._leaf_links: compared.append(rows.count()) or real(rows, *args))
+    rows = [(i, [1.0, 2.0, 3.0], 0) for i in range(500)] + [(600, [1.0, 2.0, 3.01], 0), (700, [1.0, 2.0], 0), (701, [1.0, 2.0], 0), (702, [1.0, 2.0], 1)]
+    found = {r[0]: tuple(r)[1:] for r in vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert compared == [2, 2]
+    assert found[0] == (500, 0, True) and found[499] == (500, 0, False) and found[600] == (500, 0, False)
+    assert found[700] == (1, 700, True) and found[701] == (1, 700, False) and found[702] == (0, 702, True)
+
+
+def test_one_huge_vector_leaves_the_others_in_order(spark, vectors):
+    rows = [(i, x.tolist()) for i, x in enumerate(vectors.astype(float))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    huge = spark.createDataFrame([*rows, (9999, [1e20] * 8)], "vec_id long, embedding array<double>")
+    before, after = (
+        [r.vec_id for r in multi_index.nearest(t, table.where("vec_id = 20"), k=30, n_centroids=8, share=1.0).orderBy("rank").collect()] for t in (table, huge)
+    )
+    assert [i for i in after if i != 9999][:29] == before[:29]
+
+
 def test_empty_tables(table):
     none = table.limit(0)
     assert vector_dedup.near_vectors(none).count() == 0
