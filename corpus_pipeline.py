@@ -18,8 +18,13 @@ from lakeferry.sources.files import read_source_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that a model fitted on the labelled ones finds poor or abusive."""
+    """Drop the documents that a model fitted on the labelled ones finds poor or abusive.
+
+    Without any labels there is nothing to judge by, and all documents stay.
+    """
     labels = quality.graded_labels(read_source_table(spark, folder, "labels"))
+    if labels.isEmpty():
+        return docs
     return quality.select_quality(docs, quality.train(docs, labels, quality.GRADES), min_grade=quality.GOOD)
 
 
