@@ -105,8 +105,11 @@ def replay_updates(spark: SparkSession, contracts: DataFrame, updates: DataFrame
     batches = sorted(r.BATCH_ID for r in pending.select("BATCH_ID").distinct().collect())  # one per day
     keyed, nulls = quarantine_null_keys(pending)
     write_partitioned(nulls, f"{state}/quarantine", ["BATCH_ID"])
+    # Kept apart by batch, so that each turn reads its own rows only.
+    write_partitioned(keyed, f"{state}/pending", ["BATCH_ID"])
     for batch in batches:
-        write_parquet(winning_updates(keyed.where(F.col("BATCH_ID") == batch), [("UPDATED_AT", "ts")]), f"{state}/changes/{batch}")
+        own = read_parquet(spark, f"{state}/pending").where(F.col("BATCH_ID") == batch)
+        write_parquet(winning_updates(own, [("UPDATED_AT", "ts")]), f"{state}/changes/{batch}")
         _record(spark, f"{state}/progress", batch)
     if stop_after is not None:
         return None
