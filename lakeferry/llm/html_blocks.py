@@ -21,7 +21,7 @@ VOID = frozenset("area base col embed hr input link meta param source track".spl
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
     "option": {"option"}, "head": {"body"},
-}
+}
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-z][^>]*>|<[!?/][^>]*>",

@@ -14,24 +14,24 @@ ARTICLE = [
     "article", "main", "div class=content", "div id=content", "div class='post-body'", "div class='entry-content'",
     "div class='article-text'", "section class=story", "div class=main", "div role=main", "div id=main-content",
     "div class='blog post'", "div", "section", "body", "td class=text", "div itemprop=articleBody class=page",
-]
+]
 ASIDE = [
     "aside", "div class=sidebar", "div id=sidebar", "div class='widget'", "div class='related posts'", "div class='more-stories'",
     "section class=recommended", "div class='tags'", "div class='share social'", "div class=popular", "div class='author-bio'",
-]
+]
 NOTICE = [
     "div class='cookie-notice'", "div id=cookies", "div class='notice'", "div class='banner'", "div class='alert'",
     "div role=alert", "div class='gdpr consent'", "div class='newsletter signup'", "div class='popup modal'", "div class=paywall",
     "div class=disclaimer",
-]
+]
 ADVERT = [
     "div class=ad", "div class=ads", "div id=advert", "div class='advertisement'", "div class='sponsored'", "div class='promo'",
     "aside class='ad-slot'", "section class='sponsor'", "p class=ad", "div class='ad-container banner'",
-]
+]
 COMMENTS = [
     "section class=comments", "div id=comments", "div class='comment-list'", "ol class='commentlist'", "div class='discussion'",
     "div class='responses'", "div class='user-comments'", "section id=reader-comments", "div class='replies'",
-]
+]
 MENU = ["nav", "div class=menu", "ul class=nav", "div id=navigation", "div class='navbar'", "div class='breadcrumbs'", "div role=navigation"]
 HEADER = ["header", "div class=header", "div id=header", "div class='site-header top'", "div class='masthead'", "div class=logo"]
 FOOTER = ["footer", "div class=footer", "div id=footer", "div class='site-footer'", "div class='copyright'", "div class='legal bottom'"]
