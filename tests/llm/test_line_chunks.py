@@ -1,16 +1,17 @@
 import os
+from random import Random
 
 from pyspark.sql import functions as F
 
 from lakeferry.llm import line_chunks
 
 
-def test_chunks_join_to_the_text(spark):
+def test_lines_join_to_the_text(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     odd = spark.createDataFrame([(-1, "\n\n \n\n\n \n\n"), (-2, "\n \n\n\n\n \n"), (-3, ""), (-4, None), (-5, "\n " * 20_000)], docs.schema)
     docs = docs.union(odd)
-    joined = line_chunks.with_chunks(docs, ("doc_id", "text")).where("not (array_join(chunks, '\n') <=> text)")
+    joined = line_chunks.with_lines(docs, ("doc_id", "text")).where("not (array_join(lines, '\n') <=> text)")
     assert joined.count() == 0
 
 
@@ -43,10 +44,37 @@ def test_blank_and_single_lines(documents):
     assert [r.text for r in sorted(out, key=lambda r: r.doc_id)] == left
 
 
+def without_repeats(texts):
+    """The texts by id, without lines next to each other that stood together earlier, found one pair at a time."""
+    seen, left = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        lines, gone = text.split("\n"), set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            first = seen.setdefault(pair, (doc_id, i))
+            if first != (doc_id, i):
+                gone |= {i + 1} if first == (doc_id, i - 1) else {i, i + 1}
+        left[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    return left
+
+
+def test_equals_a_search_pair_by_pair(documents):
+    random = Random(5)
+    passages = [[f"line {i} of passage {n}" for i in range(random.randint(2, 12))] for n in range(30)]
+    texts = {}
+    for doc_id in range(300):
+        parts = [random.choice(passages) if random.random() < 0.4 else [f"w {random.randint(0, 400)}"] for _ in range(8)]
+        texts[doc_id] = "\n".join(line for part in parts for line in part)
+    texts |= {300 + i: texts[i] for i in range(40)}
+    chunks = line_chunks.line_chunks(line_chunks.with_lines(documents(list(texts.items()))))
+    assert 2 < chunks.selectExpr("avg(size(split(chunk, '\\n')))").first()[0] < 6
+    out = line_chunks.drop_repeated_lines(documents(list(texts.items())))
+    assert {r.doc_id: r.text for r in out.collect()} == without_repeats(texts)
+
+
 def test_odd_rows(documents):
     text = "\n".join(f"row {i}" for i in range(20))
     docs = documents([(1, text), (1, text), (2, text), (None, text), (3, None), (4, ""), (5, "one line"), (6, "one line")])
-    docs = docs.withColumn("row", F.lit("r")).withColumn("chunks", F.lit("c")).withColumn("new_text", F.lit("n"))
+    docs = docs.withColumn("row", F.lit("r")).withColumn("lines", F.lit("c")).withColumn("new_text", F.lit("n"))
     out = line_chunks.drop_repeated_lines(docs)
     assert out.columns == docs.columns
     texts = sorted(((r.doc_id or 0, r.text) for r in out.collect()), key=str)
