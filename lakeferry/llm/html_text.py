@@ -26,7 +26,7 @@ PAGES_AT_ONCE = 128
 LONG_PAGE = 2_000
 
 
-def train_labeller(words: list[str], *, n_pages: int = 2_000, seed: int = 0, epochs: int = 14) -> lstm.Weights:
+def train_labeller(words: list[str], *, n_pages: int = 3_000, seed: int = 0, epochs: int = 14) -> lstm.Weights:
     """Fit the labeller on made-up pages filled with ``words``."""
     writer = PageWriter(words, seed)
     rows, labels = [], []

@@ -1,7 +1,8 @@
 """Made-up web pages with known main text, to train the block labeller on.
 
 Real pages come without labels.  These are laid out like common page templates, with
-the usual elements and class names, and filled with words from real pages.
+the usual elements and class names, and filled with words from real pages.  Many elements
+bear invented names as well, so that the labeller doesn't lean on names it has never seen.
 """
 
 from __future__ import annotations
@@ -37,6 +38,12 @@ HEADER = ["header", "div class=header", "div id=header", "div class='site-header
 FOOTER = ["footer", "div class=footer", "div id=footer", "div class='site-footer'", "div class='copyright'", "div class='legal bottom'"]
 
 
+# The elements an article consists of besides its headline, and how often they come.
+PARTS = {"p": 10, "h2": 2, "blockquote": 1, "pre": 1, "div": 2, "ul": 2, "ol": 1, "table": 1, "dl": 1.5, "figure": 2}
+# Those that hold others, with the elements around their texts in turn.
+ITEMS = {"ul": ["li"], "ol": ["li"], "table": ["tr><td", "tr><th"], "dl": ["dt", "dd"], "figure": ["figcaption"]}
+
+
 class PageWriter:
     """Writes one page after another; ``write`` returns the HTML and the texts of its main blocks."""
 
@@ -54,8 +61,15 @@ class PageWriter:
 
     def _in(self, places: list[str], inner: str) -> str:
         place = str(self.random.choice(places))
+        if self._chance(0.4):
+            place += self._name("id" if "class" in place else "class")
         return f"<{place}>{inner}</{place.split()[0]}>"
 
+    def _name(self, attribute: str = "class") -> str:
+        """An attribute with one to three invented names."""
+        names = ("".join(self.random.choice(list("abcdefghiklmnoprstuwz"), self.random.integers(2, 8))) for _ in range(self.random.integers(1, 4)))
+        return f" {attribute}='{' '.join(names)}'"
+
     def _line(self, low: int = 1, high: int = 30) -> str:
         return f"<{(t := self.random.choice(['p', 'p', 'div', 'span', 'h3', 'li']))}>{escape(self._text(low, high))}</{t}>"
 
@@ -87,14 +101,30 @@ class PageWriter:
     def _main(self) -> tuple[str, list[str]]:
         """The main text as HTML, and its blocks."""
         parts, texts = [], []
-        tags = ["h1", *self.random.choice(["p", "p", "p", "p", "p", "h2", "li", "blockquote", "pre", "div", "td"], self.random.integers(0, 14))]
-        for tag in tags[self._chance(0.2) :]:
-            text = self._text(*((1, 20) if tag[0] == "h" else (1, 120)))
+
+        def block(tag: str, low: int, high: int) -> str:
+            text = self._text(low, high)
             texts.append(text)
-            bold = self._chance(0.15)
-            shown = f"<b>{escape(text)}<br>" if bold else escape(text)
-            around = {"li": "<ul>{}</ul>", "td": "<table><tr>{}</tr></table>"}.get(tag, "{}")
-            parts.append(around.format(f"<{tag}>{shown}" + f"</{tag}>" * (not (bold and tag == "p"))))
+            shown = escape(text)
+            if self._chance(0.12):  # a link, as a whole or in part
+                linked = shown if self._chance(0.7) else shown.split(" ")[0]
+                shown = f"<a href='/{len(text)}'>{linked}</a>{shown[len(linked):]}"
+            elif self._chance(0.15):
+                shown = f"<b>{shown}<br></b>"
+            named = tag + self._name() * self._chance(0.2)
+            closed = "" if tag == "p" and self._chance(0.1) else "".join(f"</{t}>" for t in reversed(tag.split("><")))
+            return f"<{named}>{shown}{closed}"
+
+        if self._chance(0.8):
+            parts.append(block("h1", 1, 20))
+        weights = np.array([*PARTS.values()])
+        for part in self.random.choice([*PARTS], self.random.integers(0 if parts else 1, 14), p=weights / weights.sum()):
+            if items := ITEMS.get(part):
+                n = 1 if part == "figure" else self.random.integers(1, 5)
+                inner = "".join(block(items[i % len(items)], 1, 40) for i in range(n))
+                parts.append(f"<{part}{self._name() * self._chance(0.3)}>{inner}</{part}>")
+            else:
+                parts.append(block(part, 1, 20 if part == "h2" else 120))
             if self._chance(0.06):
                 parts.append(self._extra())
         return "".join(parts), texts
@@ -108,7 +138,10 @@ class PageWriter:
         after = [self._extra() for _ in range(self.random.integers(0, 3))]
         after += [self._comments()] * self._chance(0.35)
         after += [self._in(FOOTER, f"&copy; {self._text(1, 25)}" if self._chance(0.6) else self._lines(3))] * self._chance(0.8)
-        body = "".join(before) + self._in(ARTICLE, main + (self._comments() if self._chance(0.1) else "")) + "".join(after)
+        article = self._in(ARTICLE, main + (self._comments() if self._chance(0.1) else ""))
+        if self._chance(0.4):  # next to a sidebar, or on its own
+            article = self._in(["main", "section", "div"], article + self._in(ASIDE, self._links(2, 9)) * self._chance(0.5))
+        body = "".join(before) + article + "".join(after)
         if self._chance(0.3):
             body = self._in(["div class=wrapper", "div id=page", "div class=container"], body)
         return f"<!DOCTYPE html><html><head><title>{self._text(1, 9)}</title></head><body>{body}</body></html>", texts

@@ -1,4 +1,6 @@
 import os
+from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -59,6 +61,41 @@ def test_held_out_pages(labeller):
     assert wrong <= 0.04 * right and missed <= 0.04 * right
 
 
+# Made-up page frames whose names and order differ from those the labeller learns from.
+FRAMES = [
+    "<nav class='mega'>{links}</nav><article class='post hentry'>{main}</article><aside class='rail'>{links}</aside><footer>{end}</footer>",
+    "<header><div class='brandline'>{end}</div></header><main><div class='td-post-content'>{main}</div></main><footer class='colophon'>{links}</footer>",
+    "<div class='topnav menu'>{links}</div><div class='grid'><div class='col-8 prose'>{main}</div><div class='col-4 sidebar'>{links}</div></div>",
+    "<nav>{links}</nav><section><article id='a-4711'>{main}</article></section><section class='comments'><div><p>{end}</p></div></section>",
+]
+
+
+def unfamiliar_page(random):
+    """A page and the blocks of its article: paragraphs, some of them links, captions, lists and definitions."""
+    text = lambda low, high: " ".join(random.choices(WORDS, k=random.randint(low, high)))
+    kinds = [
+        ("<p class='wp-block'>{}</p>", 1, 12, 60), ("<p>{}</p>", 1, 8, 60), ("<p><a href='/more'>{}</a></p>", 1, 5, 25),
+        ("<figure class='wp-caption'><img src='x.png'><figcaption>{}</figcaption></figure>", 1, 3, 15),
+        ("<dl><dt>{}</dt><dd>{}</dd><dt>{}</dt><dd>{}</dd></dl>", 4, 2, 14), ("<ul class='ticks'><li>{}</li><li>{}</li></ul>", 2, 3, 14),
+    ]
+    main, wanted = "", []
+    for html, n, low, high in [("<h1 class='headline'>{}</h1>", 1, 3, 9), kinds[0], *random.choices(kinds, k=random.randint(2, 9)), kinds[1]]:
+        parts = [text(low, high) for _ in range(n)]
+        main, wanted = main + html.format(*parts), wanted + parts
+    links = "<ul>" + "".join(f"<li><a href='/{i}'>{text(1, 3)}</a></li>" for i in range(random.randint(3, 8))) + "</ul>"
+    return "<html><body>" + random.choice(FRAMES).format(main=main, links=links, end=text(3, 8)) + "</body></html>", wanted
+
+
+def test_unfamiliar_layouts(labeller):
+    random = Random(3)
+    pages = [unfamiliar_page(random) for _ in range(400)]
+    blocks = lost = extra = 0
+    for (_, wanted), text in zip(pages, html_text.main_texts([html for html, _ in pages], labeller)):
+        found, wanted = Counter(text.split("\n")), Counter(wanted)
+        blocks, lost, extra = blocks + wanted.total(), lost + (wanted - found).total(), extra + (found - wanted).total()
+    assert lost <= 0.02 * blocks and extra <= 0.02 * blocks, (blocks, lost, extra)
+
+
 def test_whole_folder(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     rows = {r.page_id: r for r in html_text.run_extract_text(spark, folder).collect()}
