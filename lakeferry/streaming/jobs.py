@@ -26,16 +26,23 @@ from lakeferry.sources.files import read_if_present, read_parquet, read_source_t
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table from ``folder`` as they arrive.
+    """Stream the Parquet files of one table as they arrive.
 
-    ``pattern`` selects the table's files by name (default ``<name>.parquet``
-    and ``<name>-*.parquet`` style parts when ``"*"`` is given).
+    The table is ``<folder>/<name>.parquet``, one file or a folder of part files.
+    With ``pattern`` it is the files of that name pattern right in ``folder``.
     """
-    schema = read_source_table(spark, folder, name).schema if pattern is None else spark.read.parquet(f"{folder}/{pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern or f"{name}.parquet")
+    if pattern is None:
+        schema = read_source_table(spark, folder, name).schema
+        # Streams take a single file only where the path is a pattern; the braces make it one.
+        path = f"{folder.rstrip('/')}/{{{name}.parquet}}"
+    else:
+        schema, path = spark.read.parquet(f"{folder}/{pattern}").schema, folder
+    reader = spark.readStream.schema(schema)
+    if pattern is not None:
+        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_to_end(writer: DataStreamWriter) -> None:

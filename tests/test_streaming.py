@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 from collections import Counter
 
@@ -103,3 +104,25 @@ def test_replayed_batches_leave_sinks_unchanged(spark):
         shutil.rmtree(f"{work}/h/bucket={bucket}".removeprefix("file:"))
     S.merge_history(spark, odd, f"{work}/h", f"{work}/st", 1)
     assert_same_rows(_rows(S.read_history(spark, f"{work}/h")), first)
+
+
+# ------------------------------------------------- tables stored as a folder of part files
+
+
+def _in_parts(spark, **tables):
+    """A folder in which each table is a folder of several part files."""
+    folder = run_dir(spark, "tables_in_parts")
+    for name, df in tables.items():
+        df.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def _checks(spark):
+    """Made-up health checks of one endpoint, every second one failing."""
+    made = [(i, "geo_a", dt.datetime(2024, 5, 1, i // 4), 200, '{"country": "VN"}' if i % 2 else "") for i in range(12)]
+    return spark.createDataFrame(made, "payload_id long, api string, checked_at timestamp, http_status int, body string")
+
+
+def test_stream_api_health_of_part_files(spark):
+    found = S.run_stream_api_health(spark, _in_parts(spark, api_payloads=_checks(spark)))
+    assert sorted(_rows(found)) == [("geo_a", dt.datetime(2024, 5, 1, hour), 4, 2) for hour in range(3)]
