@@ -112,6 +112,19 @@ def payloads_of(spark, checks):
     return spark.createDataFrame(made, "payload_id long, api string, checked_at timestamp, http_status int, body string")
 
 
+def test_streams_of_part_files(spark):
+    # A folder of part files holds each table.
+    folder = run_dir(spark, "requests_in_parts")
+    payloads = payloads_of(spark, [(0, "geo_a", False), (200, "quote_health", True), (400, "geo_a", True), (500, "geo_a", True)])
+    payloads.repartition(3).write.parquet(f"{folder}/api_payloads.parquet")
+    assert rows(streams.run_stream_alerts(spark, folder)) == as_bag([("geo_a", 0, START, START + WAIT)])
+    made = [(i, "AB", START + dt.timedelta(seconds=s), 200, None) for i, s in enumerate((100, 300))]
+    responses = spark.createDataFrame(made, "response_id long, symbol string, requested_at timestamp, http_status int, body string")
+    responses.repartition(2).write.parquet(f"{folder}/chart_responses.parquet")
+    expected = [(0, made[0][2], None, None), (1, made[1][2], 1, START + dt.timedelta(seconds=200))]
+    assert rows(streams.run_stream_ready(spark, folder)) == as_bag(expected)
+
+
 def test_alerts_do_not_depend_on_how_checks_arrive(spark):
     draw, at, made = random.Random(8), 0, []
     for _ in range(60):
