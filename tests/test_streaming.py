@@ -126,3 +126,14 @@ def _checks(spark):
 def test_stream_api_health_of_part_files(spark):
     found = S.run_stream_api_health(spark, _in_parts(spark, api_payloads=_checks(spark)))
     assert sorted(_rows(found)) == [("geo_a", dt.datetime(2024, 5, 1, hour), 4, 2) for hour in range(3)]
+
+
+def _contracts(spark):
+    """Made-up contracts of two days, one without a customer."""
+    made = [(i, i % 3 or None, 1, "I", "A", 10.0 * i, dt.datetime(2024, 5, 1 + i % 2, 8)) for i in range(1, 7)]
+    return spark.createDataFrame(made, "CONTRACTNO long, CUSTID long, BRID long, CUSTTYPE string, STATUS string, AMOUNT double, CREATEDATE timestamp_ntz")
+
+
+def test_stream_daily_totals_of_part_files(spark):
+    found = S.run_stream_daily_totals(spark, _in_parts(spark, contracts=_contracts(spark)))
+    assert sorted(_rows(found)) == [(dt.date(2024, 5, 1), 3, 0, 120.0), (dt.date(2024, 5, 2), 3, 0, 90.0)]
