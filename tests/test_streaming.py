@@ -137,3 +137,13 @@ def _contracts(spark):
 def test_stream_daily_totals_of_part_files(spark):
     found = S.run_stream_daily_totals(spark, _in_parts(spark, contracts=_contracts(spark)))
     assert sorted(_rows(found)) == [(dt.date(2024, 5, 1), 3, 0, 120.0), (dt.date(2024, 5, 2), 3, 0, 90.0)]
+
+
+def test_stream_enrich_of_part_files(spark):
+    changed = dt.datetime(2024, 4, 1)
+    made = [(i, f"Name {i}", 1, "I", "A", "user", changed) for i in (1, 2)]
+    customers = spark.createDataFrame(made, "CUSTID long, FULLNAME string, BRID int, CUSTTYPE string, STATUS string, USERMODIFY string, MODIFYDATE timestamp_ntz")
+    found = S.run_stream_enrich(spark, _in_parts(spark, contracts=_contracts(spark), customers=customers))
+    known = [(i, i % 3, f"Name {i % 3}", "user", changed) for i in (1, 2, 4, 5)]
+    expected = known + [(i, None, None, "UNKNOWN", C.AS_OF) for i in (3, 6)]
+    assert sorted(_rows(found.select("CONTRACTNO", "CUSTID", "FULLNAME", "USERMODIFY", "MODIFYDATE"))) == sorted(expected)
