@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import shutil
 from collections import Counter
 
@@ -147,3 +148,15 @@ def test_stream_enrich_of_part_files(spark):
     known = [(i, i % 3, f"Name {i % 3}", "user", changed) for i in (1, 2, 4, 5)]
     expected = known + [(i, None, None, "UNKNOWN", C.AS_OF) for i in (3, 6)]
     assert sorted(_rows(found.select("CONTRACTNO", "CUSTID", "FULLNAME", "USERMODIFY", "MODIFYDATE"))) == sorted(expected)
+
+
+def test_stream_price_history_of_part_files(spark):
+    def body(close):
+        quote = {k: [close] for k in ("open", "high", "low", "close", "volume")}
+        return json.dumps({"chart": {"result": [{"meta": {"symbol": "AB"}, "timestamp": [86400], "indicators": {"quote": [quote]}}]}})
+
+    # Made-up responses for one day; the one requested last wins.
+    made = [(i, "AB", dt.datetime(2024, 5, i), 200, body(i)) for i in (3, 1, 2)]
+    responses = spark.createDataFrame(made, "response_id long, symbol string, requested_at timestamp, http_status int, body string")
+    found = S.run_stream_price_history(spark, _in_parts(spark, chart_responses=responses))
+    assert _rows(found.select("symbol", "timestamp", "close", "response_id")) == [("AB", 86400, 3.0, 3)]
