@@ -106,6 +106,20 @@ def test_write_n_files(spark):
     assert spark.read.parquet(path).count() == 100
 
 
+def test_tasks_that_write_n_files_read_no_shuffled_rows(spark):
+    path, group = f"{run_dir(spark, 'nfiles')}/t", "write three files"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        write_n_files(spark.range(0, 1000, 1, 4), path, 3)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = tracker.getJobInfo(max(tracker.getJobIdsForGroup(group))).stageIds
+    assert [tracker.getStageInfo(s).numTasks for s in stages] == [3]
+    sizes = [spark.read.parquet(f).count() for f in spark.read.parquet(path).inputFiles()]
+    assert len(sizes) == 3 and sum(sizes) == 1000 and max(sizes) - min(sizes) < 20
+
+
 def test_replay_resumes_after_last_batch(spark):
     folder = data_dir("sf0.01")
     contracts, ups = read_source_table(spark, folder, "contracts"), read_source_table(spark, folder, "contract_updates")
