@@ -32,6 +32,8 @@ from lakeferry.sources.files import read_source_table
 # Words whose ids one Python worker remembers before it starts afresh, and texts split at once.
 MEMO_WORDS = 800_000
 TEXTS_AT_ONCE = 100
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 # Unicode white space, and Latin letters with their accented forms.
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
@@ -44,11 +46,15 @@ MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
 @lru_cache(maxsize=1)
-def _loaded(path: str) -> tuple[Tokenizer, re.Pattern, dict[str, bytes]]:
+def _loaded(path: str) -> tuple[Tokenizer, re.Pattern, np.ndarray, dict[str, bytes]]:
+    """The tokenizer, a pattern of its added tokens, which ids begin with a space, and the words known so far."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     tokenizer = Tokenizer.from_file(path)
     added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-    return tokenizer, re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})"), {}
+    vocabulary = tokenizer.get_vocab()
+    spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+    spaced[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+    return tokenizer, re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})"), spaced, {}
 
 
 def _words(text: str, added: re.Pattern) -> list[str]:
@@ -58,7 +64,20 @@ def _words(text: str, added: re.Pattern) -> list[str]:
     return [w for i, part in enumerate(added.split(text)) for w in ([part] if i % 2 else WORD.findall(part))]
 
 
-def _encode_words(words: list[str], tokenizer: Tokenizer, kind: str) -> dict[str, bytes]:
+def _encode_words(words: set[str], tokenizer: Tokenizer, spaced: np.ndarray, kind: str) -> dict[str, bytes]:
+    """The ids of each word; one call for nearly all, told apart by the space they begin with."""
+    lines = [w for w in words if w[0] == " " and not w[-1].isspace()]
+    ids = np.array(tokenizer.encode_batch_fast(["".join(lines)], add_special_tokens=False)[0].ids, kind)
+    starts = np.flatnonzero(spaced[ids])
+    if len(starts) != len(lines):  # words that mean something else side by side
+        lines, starts = [], starts[:0]
+    data, size = ids.tobytes(), ids.itemsize
+    cuts = [*(starts * size).tolist(), len(data)]
+    found = {w: data[a:b] for w, a, b in zip(lines, cuts, cuts[1:])}
+    return found | _encode_lines(words.difference(found), tokenizer, kind)
+
+
+def _encode_lines(words: set[str], tokenizer: Tokenizer, kind: str) -> dict[str, bytes]:
     """The ids of each word; one call for nearly all, told apart by the line feeds between them."""
     lines = [w for w in words if not w[-1].isspace()]
     feed = tokenizer.encode("\n", add_special_tokens=False).ids[0]
@@ -66,7 +85,7 @@ def _encode_words(words: list[str], tokenizer: Tokenizer, kind: str) -> dict[str
     ends = np.append(np.flatnonzero(ids == feed), len(ids))
     data, size = ids.tobytes(), ids.itemsize
     found = {w: data[a:b] for w, a, b in zip(lines, np.append(0, (ends[:-1] + 1) * size).tolist(), (ends * size).tolist())}
-    for word in set(words).difference(lines):
+    for word in words.difference(lines):
         found[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, kind).tobytes()
     return found
 
@@ -77,7 +96,7 @@ def encode_texts(texts: list[str | None], path: str, end_id: int) -> list[np.nda
     Every distinct word goes through the tokenizer once; a text's ids are those of
     its words in a row.  The name of an added token in a text stands for that token.
     """
-    tokenizer, added, memo = _loaded(path)
+    tokenizer, added, spaced, memo = _loaded(path)
     kind = "<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "<u4"
     end = np.array([end_id], kind).tobytes()
     out = []
@@ -85,8 +104,8 @@ def encode_texts(texts: list[str | None], path: str, end_id: int) -> list[np.nda
         split = [_words(t, added) if t else [] for t in texts[start : start + TEXTS_AT_ONCE]]
         if len(memo) >= MEMO_WORDS:
             memo.clear()
-        if new := [w for w in set().union(*split) if w not in memo]:
-            memo.update(_encode_words(new, tokenizer, kind))
+        if new := set().union(*split).difference(memo):
+            memo.update(_encode_words(new, tokenizer, spaced, kind))
         out += [np.frombuffer(b"".join([*map(memo.__getitem__, words), end]), kind) for words in split]
     return out
 
